@@ -86,3 +86,53 @@ def extend_keys(existing: DataFrame, new_rows: DataFrame, order_cols, key: str =
     Existing rows keep their keys; only the new rows are ranked.
     """
     return with_sequential_key(new_rows, order_cols, key=key, start=max_key(existing, key) + 1)
+
+
+def rank_within_groups(df: DataFrame, group_cols, order_cols, rank: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus a 1-based ``rank`` numbering each group's rows in the order of ``order_cols``.
+
+    The same range-partition-and-offsets scheme as :func:`with_sequential_key`,
+    so a hot group is split across many tasks instead of one window task.
+    The offsets table has one row per (partition, group present in it): each
+    group's row count in earlier partitions and its first position here.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    groups = [F.col(c) if isinstance(c, str) else c for c in group_cols]
+    gnames = [f"__g{i}" for i in range(len(groups))]
+    order = _order([*gnames, *order_cols])
+    n = key_partitions(df, num_partitions)
+    ranked = (
+        df.withColumns(dict(zip(gnames, groups)))
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = ranked.groupBy(_PART, *gnames).agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))
+    before = Window.partitionBy(*gnames).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(_PART).alias("__p"),
+        *[F.col(g).alias(g + "_o") for g in gnames],
+        (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias(_OFFSET),
+    )
+    cond = [F.col(_PART) == F.col("__p")] + [F.col(g).eqNullSafe(F.col(g + "_o")) for g in gnames]
+    joined = ranked.join(offsets, cond)
+    return joined.withColumn(rank, F.col(_OFFSET) + F.col(_POS) + 1).drop(
+        _PART, _POS, _OFFSET, "__p", *gnames, *[g + "_o" for g in gnames]
+    )
+
+
+def lower_median(df: DataFrame, group_cols: list[str], value_col: str, alias: str) -> DataFrame:
+    """Exact lower median of ``value_col`` per group (the middle value, or the lower of two).
+
+    Ranks values within groups with :func:`rank_within_groups` and keeps the
+    rank (n + 1) div 2, so no group's values are ever collected in one place.
+    """
+    values = df.select(*group_cols, F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
+    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__size"))
+    ranked = rank_within_groups(values, group_cols, ["__v"], rank="__rank")
+    cond = [ranked[c].eqNullSafe(sizes[c]) for c in group_cols]
+    picked = ranked.join(sizes, cond).where(F.col("__rank") == F.floor((F.col("__size") + 1) / 2))
+    return picked.select(*[ranked[c] for c in group_cols], F.col("__v").alias(alias))
