@@ -39,16 +39,22 @@ def calendar_dim(calendar_master: DataFrame) -> DataFrame:
     )
 
 
+def company_members(postings: DataFrame) -> DataFrame:
+    return postings.select(F.col("company").alias("name")).where(F.col("name").isNotNull()).distinct()
+
+
 def company_dim(postings: DataFrame) -> DataFrame:
     """Distinct non-null company names, keyed by name."""
-    names = postings.select(F.col("company").alias("name")).where(F.col("name").isNotNull()).distinct()
-    return with_sequential_key(names, ["name"])
+    return with_sequential_key(company_members(postings), ["name"])
+
+
+def job_members(postings: DataFrame) -> DataFrame:
+    return postings.select("id", "city", "title", "sector").dropna(how="any").distinct()
 
 
 def job_dim(postings: DataFrame) -> DataFrame:
     """Distinct complete (id, city, title, sector) versions, keyed by id then attributes."""
-    jobs = postings.select("id", "city", "title", "sector").dropna(how="any").distinct()
-    return with_sequential_key(jobs, ["id", "city", "title", "sector"])
+    return with_sequential_key(job_members(postings), ["id", "city", "title", "sector"])
 
 
 def advert_dim(postings: DataFrame) -> DataFrame:
@@ -57,7 +63,11 @@ def advert_dim(postings: DataFrame) -> DataFrame:
     The date is computed before de-duplication, so two epoch texts of the same
     day merge. An unusable epoch keeps its row with a null date.
     """
-    adverts = (
+    return with_sequential_key(advert_members(postings), ["id", "activeDays", "applyUrl", "publicationDateTime", "status"])
+
+
+def advert_members(postings: DataFrame) -> DataFrame:
+    return (
         postings.select("adverts.*")
         .where(F.col("id").isNotNull())
         .dropna(how="any")
@@ -70,36 +80,44 @@ def advert_dim(postings: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return with_sequential_key(adverts, ["id", "activeDays", "applyUrl", "publicationDateTime", "status"])
 
 
 def applicant_dim(postings: DataFrame) -> DataFrame:
     """Distinct complete (firstName, lastName, age) persons with their age band."""
-    people = (
+    return with_sequential_key(applicant_members(postings), ["firstName", "lastName", "age"])
+
+
+def applicant_members(postings: DataFrame) -> DataFrame:
+    return (
         postings.select(F.explode("applicants").alias("app"))
         .select("app.firstName", "app.lastName", "app.age")
         .dropna(how="any")
         .distinct()
         .withColumn("age_range", age_band("age"))
     )
-    return with_sequential_key(people, ["firstName", "lastName", "age"])
 
 
 def benefit_dim(postings: DataFrame) -> DataFrame:
     """Distinct benefit elements; a null element is a member and sorts first."""
-    names = postings.select(F.explode("benefits").alias("name")).distinct()
-    return with_sequential_key(names, ["name"])
+    return with_sequential_key(benefit_members(postings), ["name"])
+
+
+def benefit_members(postings: DataFrame) -> DataFrame:
+    return postings.select(F.explode("benefits").alias("name")).distinct()
 
 
 def skill_dim(postings: DataFrame) -> DataFrame:
     """Distinct non-null skills of every applicant element, complete or not."""
-    skills = (
+    return with_sequential_key(skill_members(postings), ["name"])
+
+
+def skill_members(postings: DataFrame) -> DataFrame:
+    return (
         postings.select(F.explode("applicants").alias("app"))
         .select(F.explode("app.skills").alias("name"))
         .where(F.col("name").isNotNull())
         .distinct()
     )
-    return with_sequential_key(skills, ["name"])
 
 
 # ---------------------------------------------------------------------------
@@ -112,18 +130,19 @@ def job_benefit_bridge(postings: DataFrame, jobs: DataFrame, benefits: DataFrame
 
     A job id with several versions links every version's key.
     """
-    pairs = (
-        postings.select("id", F.explode("benefits").alias("benefit"))
-        .dropna(how="any")
-        .distinct()
-    )
     return (
-        pairs.join(jobs.select("id", F.col("key").alias("job_key")), "id")
+        job_benefit_pairs(postings)
+        .join(jobs.select("id", F.col("key").alias("job_key")), "id")
         .join(benefits.select(F.col("name").alias("benefit"), F.col("key").alias("benefit_key")), "benefit")
         .select("job_key", "benefit_key")
     )
 
 
+def job_benefit_pairs(postings: DataFrame) -> DataFrame:
+    """Distinct (job id, benefit) pairs with both present."""
+    return postings.select("id", F.explode("benefits").alias("benefit")).dropna(how="any").distinct()
+
+
 def application_grain(postings: DataFrame) -> DataFrame:
     """Distinct (job id, publication text, advert id, company, whole applicant element)."""
     return (
