@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiring_mart.functions.epoch import epoch_category, epoch_date, epoch_seconds
+from hiring_mart.operators.quality import describe_columns
 from hiring_mart.plans import star
 from hiring_mart.schemas import POSTING_COLUMNS
 from hiring_mart.sources.tables import read_postings
@@ -145,27 +146,11 @@ def conflicting_job_versions(postings: DataFrame) -> DataFrame:
 
 
 PROFILED = ["id", "company", "sector", "title", "city"]
-_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def profile_postings(postings: DataFrame) -> DataFrame:
     """count, mean, stddev, min and max of the flat text columns, each as text."""
-    aggs = []
-    for c in PROFILED:
-        number = F.when(F.col(c).rlike(_DECIMAL), F.col(c).try_cast("double"))
-        aggs += [
-            F.count(c).cast("string").alias(f"count_{c}"),
-            F.avg(number).cast("string").alias(f"mean_{c}"),
-            F.stddev_samp(number).cast("string").alias(f"stddev_{c}"),
-            F.min(c).alias(f"min_{c}"),
-            F.max(c).alias(f"max_{c}"),
-        ]
-    stats = postings.agg(*aggs)
-    summaries = ["count", "mean", "stddev", "min", "max"]
-    rows = ", ".join(
-        f"'{s}', " + ", ".join(f"`{s}_{c}`" for c in PROFILED) for s in summaries
-    )
-    return stats.selectExpr(f"stack({len(summaries)}, {rows}) as (summary, {', '.join(PROFILED)})")
+    return describe_columns(postings, PROFILED)
 
 
 PREVIEW_COLUMNS = ["id", "company", "sector", "title", "city", "n_benefits", "n_applicants"]
