@@ -178,7 +178,19 @@ def keyed_fact(
     are all projections of this one numbered table.
     """
     grain = application_grain(postings).withColumn("publicationDate_key", epoch_date("pub_text"))
-    resolved = (
+    resolved = resolve_fact_keys(grain, companies, jobs, applicants, adverts)
+    return with_sequential_key(resolved, [*FACT_ORDER, *FACT_TIE_BREAKERS])
+
+
+def resolve_fact_keys(
+    grain: DataFrame,
+    companies: DataFrame,
+    jobs: DataFrame,
+    applicants: DataFrame,
+    adverts: DataFrame,
+) -> DataFrame:
+    """Grain tuples joined to the four dimensions; each combination of matches is one row."""
+    return (
         grain.join(companies.select(F.col("name").alias("company"), F.col("key").alias("company_key")), "company")
         .join(jobs.select(F.col("id").alias("job_id"), F.col("key").alias("job_key")), "job_id")
         .join(
@@ -195,7 +207,6 @@ def keyed_fact(
         .join(adverts.select(F.col("id").alias("advert_id"), F.col("key").alias("advert_key")), "advert_id")
         .select("job_id", "pub_text", "app", *FACT_ORDER)
     )
-    return with_sequential_key(resolved, [*FACT_ORDER, *FACT_TIE_BREAKERS])
 
 
 def application_fact(keyed: DataFrame) -> DataFrame:

@@ -65,3 +65,65 @@ def publish(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFra
     path = f"{root}/{name}"
     write_table(df, path, name)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (any Hadoop-compatible store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def table_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was completely written at ``path`` (its commit marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+class CommittedTable:
+    """A table replaced by whole versions, so no reader sees a half-written one.
+
+    Each version is written to its own new folder; only after the write has
+    succeeded is a row (name, version folder, tag, rows) appended to the
+    commit log beside it. Readers take the newest committed version, so a
+    stopped write leaves the previous version in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.root = root
+        self.name = name
+        self.log_path = f"{root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.parquet(self.log_path).where(F.col("name") == self.name)
+
+    def latest(self):
+        """The newest commit row (path, tag, rows, seq) of this table, or None."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.orderBy(F.col("seq").desc()).select("path", "tag", "rows", "seq").first()
+
+    def read(self) -> DataFrame | None:
+        head = self.latest()
+        return None if head is None else self.spark.read.parquet(head["path"])
+
+    def commit(self, df: DataFrame, tag: str) -> int:
+        head = self.latest()
+        seq = 0 if head is None else head["seq"] + 1
+        path = f"{self.root}/{self.name}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
+        rows = write_table(df, path, self.name, mode="errorifexists")
+        entry = self.spark.createDataFrame(
+            [(self.name, path, tag, rows, seq)], "name string, path string, tag string, rows bigint, seq bigint"
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return rows
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the files a DataFrame reads, naming one input batch."""
+    files = sorted(df.inputFiles())
+    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
