@@ -1,8 +1,10 @@
 """Normal forms of names, for finding spelling variants of one company."""
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,3 +21,22 @@ def normal_name_text(name: str | None) -> str | None:
 def normal_name(names: pd.Series) -> pd.Series:
     """Arrow-batched normal form of a name column (Spark has no NFKC or case folding)."""
     return names.map(normal_name_text, na_action="ignore")
+
+
+def normal_person_text(name: str | None) -> str | None:
+    """A person's name compared loosely: normal form as above, accents removed."""
+    base = normal_name_text(name)
+    if base is None:
+        return None
+    decomposed = unicodedata.normalize("NFKD", base)
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+
+
+@F.pandas_udf(T.StringType())
+def normal_person_name(names: pd.Series) -> pd.Series:
+    """Arrow-batched loose form of a person's name."""
+    return names.map(normal_person_text, na_action="ignore")
+
+
+# Ship these helpers to Python workers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
