@@ -35,20 +35,61 @@ def key_partitions(df: DataFrame, requested: int | None = None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+# Largest table numbered in one sorted partition. Up to this many rows one
+# task sorts them in bounded time and memory; larger tables take the
+# distributed path. The row count is checked before choosing.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def with_sequential_key(
     df: DataFrame,
     order_cols,
     key: str = "key",
     start: Column | int = 1,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """``df`` plus ``key`` = ``start`` + 0-based rank in the order of ``order_cols``.
 
-    ``start`` may be a literal or a one-row column value such as an existing
-    maximum key plus one. Rows tied on every order column get distinct,
-    arbitrary consecutive keys; add tie-breakers to make keys reproducible.
-    The key is an int, as the warehouse declares; a table past 2^31 rows fails
-    the cast instead of wrapping around.
+    ``start`` may be a literal or a column. Rows tied on every order column
+    get distinct, arbitrary consecutive keys; add tie-breakers to make keys
+    reproducible. The key is an int, as the warehouse declares; a table past
+    2^31 rows fails the cast instead of wrapping around.
+
+    The rows are counted first. A table of at most ``single_task_rows`` rows
+    is sorted in one partition and numbered in order, and the small result is
+    kept in memory (a lost block is recomputed to the same keys, since the
+    order is total). Larger tables are numbered by
+    :func:`distributed_sequential_key`.
+    """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    rows = df.count()
+    if rows > single_task_rows:
+        return distributed_sequential_key(df, order_cols, key, start_col, num_partitions)
+    order = _order(order_cols)
+    keyed = (
+        df.repartition(1)
+        .sortWithinPartitions(*order)
+        .withColumn(key, (start_col + F.monotonically_increasing_id()).cast("int"))
+    )
+    return keyed.persist()
+
+
+def distributed_sequential_key(
+    df: DataFrame,
+    order_cols,
+    key: str = "key",
+    start: Column | int = 1,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Sequential keys for a table of any size, assigned by all partitions in parallel.
+
+    Rows are range-partitioned on the order columns and sorted inside each
+    partition; the ranked rows are checkpointed reliably, because range bounds
+    are sampled and two evaluations could split differently. Each partition's
+    offset is the running total of the row counts of the partitions before
+    it; that table has one row per partition, so its broadcast is bounded by
+    the partition count.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
