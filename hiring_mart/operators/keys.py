@@ -129,14 +129,26 @@ def extend_keys(existing: DataFrame, new_rows: DataFrame, order_cols, key: str =
     return with_sequential_key(new_rows, order_cols, key=key, start=max_key(existing, key) + 1)
 
 
-def rank_within_groups(df: DataFrame, group_cols, order_cols, rank: str = "rank", num_partitions: int | None = None) -> DataFrame:
+def rank_within_groups(
+    df: DataFrame,
+    group_cols,
+    order_cols,
+    rank: str = "rank",
+    num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """``df`` plus a 1-based ``rank`` numbering each group's rows in the order of ``order_cols``.
 
-    The same range-partition-and-offsets scheme as :func:`with_sequential_key`,
-    so a hot group is split across many tasks instead of one window task.
-    The offsets table has one row per (partition, group present in it): each
-    group's row count in earlier partitions and its first position here.
+    Up to ``single_task_rows`` rows in all, a window per group does it. Beyond
+    that, the same range-partition-and-offsets scheme as
+    :func:`distributed_sequential_key` is used, so a hot group is split across
+    many tasks instead of one window task. Its offsets table has one row per
+    (partition, group present in it): each group's row count in earlier
+    partitions and its first position in this one.
     """
+    if df.count() <= single_task_rows:
+        window = Window.partitionBy(*group_cols).orderBy(*_order(order_cols))
+        return df.withColumn(rank, F.row_number().over(window).cast("long"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     groups = [F.col(c) if isinstance(c, str) else c for c in group_cols]

@@ -19,7 +19,7 @@ from hiring_mart.schemas import (
     WAREHOUSE_TEXT_LIMIT,
     WAREHOUSE_UNBOUNDED_TEXT,
 )
-from hiring_mart.sources.storage import mart_root, write_table
+from hiring_mart.sources.storage import CommittedTable, input_fingerprint, mart_root
 
 # Presentation table and column feeding each declared warehouse column.
 CONFORM_SOURCES = {
@@ -123,12 +123,36 @@ def warehouse_database(source_dir: str) -> str:
     return "hiring_dw_" + hashlib.sha1(os.path.abspath(source_dir.rstrip("/")).encode()).hexdigest()[:10]
 
 
+def _warehouse_location(spark: SparkSession, source_dir: str) -> str:
+    return f"{mart_root(spark, source_dir)}/warehouse"
+
+
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Conform and load the ten warehouse tables as catalog tables; returns (table_name, row_count)."""
+    """Conform and load the ten warehouse tables as catalog tables; returns (table_name, row_count).
+
+    After a successful load, a commit row tagged with the inputs' fingerprint
+    records it, so checks can read the loaded tables instead of rebuilding them.
+    """
     star = load_star(spark, source_dir)
-    location = f"{mart_root(spark, source_dir)}/warehouse"
+    location = _warehouse_location(spark, source_dir)
     counts = load_warehouse(spark, star, warehouse_database(source_dir), location)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    loads = CommittedTable(spark, location, "_loads")
+    loads.commit(spark.createDataFrame(counts, "table_name string, row_count bigint"), _inputs_tag(star))
+    return loads.read()
+
+
+def _inputs_tag(star: Star) -> str:
+    return f"{input_fingerprint(star.postings)}:{input_fingerprint(star.calendar_master)}"
+
+
+def loaded_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The warehouse tables as loaded from ``source_dir``'s current inputs, loading them first if needed."""
+    star = load_star(spark, source_dir)
+    location = _warehouse_location(spark, source_dir)
+    head = CommittedTable(spark, location, "_loads").latest()
+    if head is None or head["tag"] != _inputs_tag(star):
+        load_warehouse_job(spark, source_dir)
+    return {t: spark.read.parquet(f"{location}/{t}") for t in WAREHOUSE_TABLES}
 
 
 def application_date_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,7 +239,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _check_job(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(warehouse_tables(load_star(spark, source_dir)))
+        return fn(loaded_warehouse(spark, source_dir))
 
     job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = fn.__doc__
