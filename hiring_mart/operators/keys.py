@@ -177,7 +177,9 @@ def rank_within_groups(
     )
 
 
-def lower_median(df: DataFrame, group_cols: list[str], value_col: str, alias: str) -> DataFrame:
+def lower_median(
+    df: DataFrame, group_cols: list[str], value_col: str, alias: str, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Exact lower median of ``value_col`` per group (the middle value, or the lower of two).
 
     Ranks values within groups with :func:`rank_within_groups` and keeps the
@@ -185,7 +187,7 @@ def lower_median(df: DataFrame, group_cols: list[str], value_col: str, alias: st
     """
     values = df.select(*group_cols, F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
     sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__size"))
-    ranked = rank_within_groups(values, group_cols, ["__v"], rank="__rank")
+    ranked = rank_within_groups(values, group_cols, ["__v"], rank="__rank", single_task_rows=single_task_rows)
     cond = [ranked[c].eqNullSafe(sizes[c]) for c in group_cols]
     picked = ranked.join(sizes, cond).where(F.col("__rank") == F.floor((F.col("__size") + 1) / 2))
     return picked.select(*[ranked[c] for c in group_cols], F.col("__v").alias(alias))

@@ -48,13 +48,16 @@ def test_extend_keys_continues_after_max(spark):
     assert out == {"b": 8, "d": 9}
 
 
-def test_rank_within_groups_and_lower_median(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**6])
+def test_rank_within_groups_and_lower_median(spark, single_task_rows):
     rng = random.Random(3)
     # One hot group with most rows, a null group and small groups.
     groups = ["hot"] * 500 + [None] * 40 + [f"g{i}" for i in range(60)]
     rows = [(g, rng.randint(-50, 50) if rng.random() > 0.05 else None) for g in groups]
     df = spark.createDataFrame(rows, "g string, v int").repartition(7)
-    ranked = rank_within_groups(df.where(F.col("v").isNotNull()), ["g"], ["v"], num_partitions=5).collect()
+    ranked = rank_within_groups(
+        df.where(F.col("v").isNotNull()), ["g"], ["v"], num_partitions=5, single_task_rows=single_task_rows
+    ).collect()
     by_group = {}
     for r in ranked:
         by_group.setdefault(r.g, []).append((r.rank, r.v))
@@ -62,7 +65,7 @@ def test_rank_within_groups_and_lower_median(spark):
         items.sort()
         assert [k for k, _ in items] == list(range(1, len(items) + 1))
         assert [v for _, v in items] == sorted(v for _, v in items)
-    medians = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
+    medians = {r.g: r.m for r in lower_median(df, ["g"], "v", "m", single_task_rows=single_task_rows).collect()}
     for g in set(groups):
         values = sorted(v for gg, v in rows if gg == g and v is not None)
         if values:
