@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hiring_mart.functions.epoch import epoch_seconds
 from hiring_mart.functions.text import normal_person_name
 from hiring_mart.operators.keys import lower_median
-from hiring_mart.operators.reshape import applications, distinct_skills
+from hiring_mart.operators.reshape import applications, complete_person, distinct_skills
 from hiring_mart.plans.analytics import job_skill_sets
 from hiring_mart.sources.storage import mart_root
 from hiring_mart.sources.tables import read_postings
@@ -126,7 +126,8 @@ def skill_recommendation(postings: DataFrame, min_support: float = 0.002, min_co
                          top: int = 5, model_path: str | None = None) -> DataFrame:
     """Skills a person could add, from association rules mined over applications' skill sets.
 
-    FP-growth mines frequent skill sets and rules X -> s; a person is offered
+    FP-growth mines frequent skill sets and rules X -> s over the
+    applications; a person (all skills they ever listed) is offered
     each s they do not list whose antecedent they cover, ranked by the rule's
     confidence (ties by lift, then skill), at most ``top`` per person.
     """
@@ -135,8 +136,9 @@ def skill_recommendation(postings: DataFrame, min_support: float = 0.002, min_co
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     if model_path:
         model.write().overwrite().save(model_path)
+    elements = postings.select(F.explode("applicants").alias("app")).where(complete_person(F.col("app")))
     people = (
-        apps.select("app.firstName", "app.lastName", "app.age", F.explode(distinct_skills(F.col("app.skills"))).alias("skill"))
+        elements.select("app.firstName", "app.lastName", "app.age", F.explode(distinct_skills(F.col("app.skills"))).alias("skill"))
         .groupBy("firstName", "lastName", "age")
         .agg(F.array_sort(F.collect_set("skill")).alias("skills"))
     )
