@@ -214,11 +214,15 @@ def applicant_identity_resolution(postings: DataFrame, max_year_gap: int = 1) ->
         normal_person_name("lastName").alias("last_key"),
     )
     keyed = records.join(names, ["firstName", "lastName"])
+    # Chain the distinct birth years of each loose name (at most a few hundred
+    # per name however many records share it), then map records to chains.
+    years = keyed.select("first_key", "last_key", "birth_year").distinct()
     order = Window.partitionBy("first_key", "last_key").orderBy("birth_year")
     gap = F.col("birth_year") - F.lag("birth_year").over(order)
-    chained = keyed.withColumn("new_person", F.when(gap.isNull() | (gap > max_year_gap), 1).otherwise(0)).withColumn(
+    chains = years.withColumn("new_person", F.when(gap.isNull() | (gap > max_year_gap), 1).otherwise(0)).withColumn(
         "person_no", F.sum("new_person").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
+    chained = keyed.join(chains.drop("new_person"), ["first_key", "last_key", "birth_year"])
     person = F.sha2(F.concat_ws("\u0001", "first_key", "last_key", F.col("person_no").cast("string")), 256)
     resolved = chained.withColumn("person_id", F.substring(person, 1, 16))
     sizes = resolved.groupBy("person_id").agg(

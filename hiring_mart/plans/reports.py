@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hiring_mart.functions.bands import AGE_BANDS, OVER_LABEL, age_band
 from hiring_mart.functions.epoch import SECONDS_PER_DAY, epoch_date, epoch_seconds, epoch_timestamp
-from hiring_mart.operators.keys import lower_median
+from hiring_mart.operators.keys import lower_median, rank_within_groups
 from hiring_mart.operators.reshape import applications, distinct_skills
 from hiring_mart.plans.star import Star
 from hiring_mart.sources.tables import read_calendar_master, read_postings
@@ -350,15 +350,19 @@ def applicant_sector_switches(postings: DataFrame) -> DataFrame:
         .where(F.col("secs").isNotNull())
         .distinct()
     )
-    order = Window.partitionBy(*PERSON).orderBy("secs", "sector", "id")
-    flagged = entries.withColumn(
-        "switch", F.when(F.lag("sector").over(order) != F.col("sector"), 1).otherwise(0)
-    )
-    per_person = flagged.groupBy(*PERSON).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct("sector").alias("sectors"),
-        F.sum("switch").cast("bigint").alias("switches"),
-    )
+    # Successive entries are paired by their rank within the person, so a
+    # person with very many applications is spread over many tasks.
+    ranked = rank_within_groups(entries, PERSON, ["secs", "sector", "id"], rank="step")
+    nxt = ranked.select(*[F.col(c).alias(f"n_{c}") for c in PERSON], (F.col("step") - 1).alias("n_step"), F.col("sector").alias("n_sector"))
+    cond = [ranked[c].eqNullSafe(nxt[f"n_{c}"]) for c in PERSON] + [ranked["step"] == nxt["n_step"]]
+    switches = (
+        ranked.join(nxt, cond)
+        .where(F.col("sector") != F.col("n_sector"))
+        .groupBy(*[ranked[c] for c in PERSON])
+        .agg(F.count(F.lit(1)).alias("switches"))
+    )
+    totals = entries.groupBy(*PERSON).agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("sector").alias("sectors"))
+    per_person = totals.join(switches, PERSON).select(*PERSON, "entries", "sectors", F.col("switches").cast("bigint"))
     return per_person.where(F.col("switches") >= 1)
 
 
