@@ -54,8 +54,10 @@ def applications(postings: DataFrame, row_cols: list = ()) -> DataFrame:
     row per distinct combination, so an application seen in rows with several
     values of a row column appears once per value.
     """
-    rows = postings.where(F.col("id").isNotNull())
-    elements = applicant_elements(rows, ["id", *row_cols]).where(complete_person(F.col("app")))
+    # Project (and name) the row columns before exploding, so nested fields are pruned at the scan.
+    rows = postings.where(F.col("id").isNotNull()).select("id", *row_cols, "applicants")
+    keep = [c for c in rows.columns if c != "applicants"]
+    elements = applicant_elements(rows, keep).where(complete_person(F.col("app")))
     return elements.distinct()
 
 

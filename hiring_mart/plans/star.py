@@ -145,14 +145,16 @@ def job_benefit_pairs(postings: DataFrame) -> DataFrame:
 
 def application_grain(postings: DataFrame) -> DataFrame:
     """Distinct (job id, publication text, advert id, company, whole applicant element)."""
+    # Project the nested fields before exploding, so the scan reads only them.
+    rows = postings.select(
+        F.col("id").alias("job_id"),
+        F.col("adverts.publicationDateTime").alias("pub_text"),
+        F.col("adverts.id").alias("advert_id"),
+        F.col("company"),
+        F.col("applicants"),
+    ).dropna(how="any")
     return (
-        postings.select(
-            F.col("id").alias("job_id"),
-            F.col("adverts.publicationDateTime").alias("pub_text"),
-            F.col("adverts.id").alias("advert_id"),
-            F.col("company"),
-            F.explode("applicants").alias("app"),
-        )
+        rows.select("job_id", "pub_text", "advert_id", "company", F.explode("applicants").alias("app"))
         .dropna(how="any")
         .distinct()
     )
