@@ -11,6 +11,7 @@ partition, so broadcasting it is bounded by the partition count, never by the
 data.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,21 +59,29 @@ def with_sequential_key(
 
     The rows are counted first. A table of at most ``single_task_rows`` rows
     is sorted in one partition and numbered in order, and the small result is
-    kept in memory (a lost block is recomputed to the same keys, since the
-    order is total). Larger tables are numbered by
-    :func:`distributed_sequential_key`.
+    kept (a lost block is recomputed to the same keys when the order is
+    total). Larger tables are numbered by :func:`distributed_sequential_key`,
+    which checkpoints the ranked rows before offsets are taken.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    rows = df.count()
+    # The input is computed once: the count, the range sample and the sort all
+    # read this copy. Keys do not depend on it surviving (see below).
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
     if rows > single_task_rows:
-        return distributed_sequential_key(df, order_cols, key, start_col, num_partitions)
+        keyed = distributed_sequential_key(cached, order_cols, key, start_col, num_partitions)
+        cached.unpersist()
+        return keyed
     order = _order(order_cols)
     keyed = (
-        df.repartition(1)
+        cached.repartition(1)
         .sortWithinPartitions(*order)
         .withColumn(key, (start_col + F.monotonically_increasing_id()).cast("int"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return keyed.persist()
+    keyed.count()
+    cached.unpersist()
+    return keyed
 
 
 def distributed_sequential_key(
