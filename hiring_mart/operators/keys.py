@@ -193,10 +193,21 @@ def lower_median(
 
     Ranks values within groups with :func:`rank_within_groups` and keeps the
     rank (n + 1) div 2, so no group's values are ever collected in one place.
+    The result (one row per group) is checkpointed, so the values cached for
+    counting and ranking are released before returning.
     """
-    values = df.select(*group_cols, F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
+    # Counted, sized and ranked from one computed copy of the values.
+    values = (
+        df.select(*group_cols, F.col(value_col).alias("__v"))
+        .where(F.col("__v").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__size"))
     ranked = rank_within_groups(values, group_cols, ["__v"], rank="__rank", single_task_rows=single_task_rows)
     cond = [ranked[c].eqNullSafe(sizes[c]) for c in group_cols]
     picked = ranked.join(sizes, cond).where(F.col("__rank") == F.floor((F.col("__size") + 1) / 2))
-    return picked.select(*[ranked[c] for c in group_cols], F.col("__v").alias(alias))
+    result = picked.select(*[ranked[c] for c in group_cols], F.col("__v").alias(alias))
+    ensure_checkpoint_dir(df.sparkSession)
+    result = result.checkpoint(eager=True)
+    values.unpersist()
+    return result

@@ -12,6 +12,7 @@ shuffle, per-group rankings work on already aggregated rows, and medians use
 the distributed ranking of :mod:`hiring_mart.operators.keys`.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from hiring_mart.functions.epoch import SECONDS_PER_DAY, epoch_date, epoch_secon
 from hiring_mart.operators.keys import lower_median, rank_within_groups
 from hiring_mart.operators.reshape import applications, distinct_skills
 from hiring_mart.plans.star import Star
+from hiring_mart.sources.storage import ensure_checkpoint_dir
 from hiring_mart.sources.tables import read_calendar_master, read_postings
 
 PERSON = ["firstName", "lastName", "age"]
@@ -104,7 +106,7 @@ def _delays(postings: DataFrame) -> DataFrame:
 
 def time_to_apply_stats(postings: DataFrame) -> DataFrame:
     """Per sector: count, mean, lower median, extremes and share before publication of application delays."""
-    delays = _delays(postings)
+    delays = _delays(postings).persist(StorageLevel.MEMORY_AND_DISK)
     stats = delays.groupBy("sector").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("delay").alias("mean_days"),
@@ -113,9 +115,19 @@ def time_to_apply_stats(postings: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("delay") < 0, 1.0).otherwise(0.0)).alias("share_before"),
     )
     median = lower_median(delays, ["sector"], "delay", "median_days")
-    return stats.join(median, "sector").select(
+    result = stats.join(median, "sector").select(
         "sector", "n", "mean_days", "median_days", "min_days", "max_days", "share_before"
     )
+    return _release(result, delays)
+
+
+def _release(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Checkpoint a small result, then free the inputs cached to compute it."""
+    ensure_checkpoint_dir(result.sparkSession)
+    result = result.checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def monthly_application_trend(postings: DataFrame) -> DataFrame:
@@ -406,7 +418,7 @@ def sector_monthly_summary(postings: DataFrame) -> DataFrame:
     rows = postings.where(F.col("id").isNotNull()).withColumn("pub_date", epoch_date("adverts.publicationDateTime"))
     rows = rows.where(F.col("pub_date").isNotNull()).withColumn("month", F.trunc("pub_date", "month"))
     posted = rows.groupBy("sector", "month").agg(F.count_distinct("id").alias("postings"))
-    apps = _person(applications(rows, ["sector", "month", "pub_date"]))
+    apps = _person(applications(rows, ["sector", "month", "pub_date"])).persist(StorageLevel.MEMORY_AND_DISK)
     applied = apps.groupBy("sector", "month").agg(
         F.count_distinct("id", "app").alias("applications"), F.count_distinct(*PERSON).alias("applicants")
     )
@@ -426,7 +438,7 @@ def sector_monthly_summary(postings: DataFrame) -> DataFrame:
         F.coalesce("applicants", F.lit(0)).alias("applicants"),
         F.col("median_days_to_apply").cast("int").alias("median_days_to_apply"),
     )
-    return out
+    return _release(out, apps)
 
 
 # ---------------------------------------------------------------------------
