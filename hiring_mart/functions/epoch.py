@@ -75,3 +75,14 @@ def epoch_category(text) -> Column:
         .when(numeric, "out_of_range")
         .otherwise("unparsable")
     )
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    t = _col(ts)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / F.lit(SECONDS_PER_DAY)).cast("int"))
+
+
+def utc_midnight(date_col) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(date_col)).cast("long") * F.lit(SECONDS_PER_DAY))

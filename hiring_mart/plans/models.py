@@ -21,7 +21,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiring_mart.functions.epoch import epoch_seconds
+from hiring_mart.functions.epoch import epoch_date
 from hiring_mart.functions.text import normal_person_name
 from hiring_mart.operators.keys import lower_median
 from hiring_mart.operators.reshape import applications, complete_person, distinct_skills
@@ -204,7 +204,7 @@ def applicant_identity_resolution(postings: DataFrame, max_year_gap: int = 1) ->
         F.col("app.firstName").alias("firstName"),
         F.col("app.lastName").alias("lastName"),
         F.col("app.age").alias("age"),
-        (F.year(F.timestamp_seconds(epoch_seconds("app.applicationDate"))) - F.col("app.age")).alias("birth_year"),
+        (F.year(epoch_date("app.applicationDate")) - F.col("app.age")).alias("birth_year"),
     ).where(F.col("birth_year").isNotNull())
     records = records.groupBy("firstName", "lastName", "age", "birth_year").agg(F.count(F.lit(1)).alias("applications"))
     names = records.select("firstName", "lastName").distinct().select(
