@@ -53,30 +53,35 @@ def _unpivot(row: DataFrame, names: list[str], name_col: str, value_col: str) ->
     return row.selectExpr(f"stack({len(names)}, {pairs}) as ({name_col}, {value_col})")
 
 
-def validate_postings(postings: DataFrame) -> DataFrame:
-    """Postings rows and applicant elements breaking each data rule, one row per rule."""
+def _rule_flags(rows: DataFrame) -> DataFrame:
+    """Per posting row: a flag per row rule and a count per element rule (plus ``__copies``)."""
     pub_text = F.col("adverts.publicationDateTime")
     pub_secs = epoch_seconds(pub_text)
     status = F.col("adverts.status")
     apps = F.col("applicants")
 
     def all_null(a):
-        return a["firstName"].isNull() & a["lastName"].isNull() & a["skills"].isNull() & a["age"].isNull() & a[
-            "applicationDate"
-        ].isNull()
+        return (
+            a["firstName"].isNull()
+            & a["lastName"].isNull()
+            & a["skills"].isNull()
+            & a["age"].isNull()
+            & a["applicationDate"].isNull()
+        )
 
-    per_row = postings.select(
+    return rows.select(
+        "__copies",
         F.col("id").isNull().alias("null_id"),
         F.col("adverts").isNull().alias("null_adverts"),
         F.col("adverts.id").isNull().alias("null_advert_id"),
         F.col("company").isNull().alias("null_company"),
         F.col("title").isNull().alias("null_title"),
-        (F.length("title") > 128).alias("long_title"),
+        F.coalesce(F.length("title") > 128, F.lit(False)).alias("long_title"),
         (status.isNotNull() & ~status.isin("Active", "Inactive")).alias("bad_status"),
         (pub_text.isNotNull() & epoch_date(pub_text).isNull()).alias("bad_publication_epoch"),
         F.coalesce(F.exists("benefits", lambda b: b.isNull()), F.lit(False)).alias("null_benefit_element"),
         apps.isNull().alias("null_applicants"),
-        (F.size(apps) == 0).alias("empty_applicants"),
+        F.coalesce(F.size(apps) == 0, F.lit(False)).alias("empty_applicants"),
         _count_elements(apps, lambda a: a.isNull()).alias("null_element"),
         _count_elements(apps, lambda a: a.isNotNull() & all_null(a)).alias("all_fields_null"),
         _count_elements(apps, lambda a: (a["age"] < 0) | (a["age"] > 100)).alias("age_out_of_range"),
@@ -91,14 +96,23 @@ def validate_postings(postings: DataFrame) -> DataFrame:
             & (epoch_seconds(a["applicationDate"]) < pub_secs),
         ).alias("applied_before_publication"),
     )
+
+
+def validate_postings(postings: DataFrame) -> DataFrame:
+    """Postings rows and applicant elements breaking each data rule, one row per rule.
+
+    Rows are grouped by their whole value first; each rule is evaluated once
+    per distinct row and weighted by its copies, and the copies beyond the
+    first are the repeated rows, so one aggregation answers every rule.
+    """
+    distinct_rows = postings.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    flags = _rule_flags(distinct_rows)
     row_rules = [r for r in ROW_RULES if r != "repeated_row"]
-    totals = per_row.agg(
-        *[_count_if(F.col(r)).alias(r) for r in row_rules],
-        *[F.sum(r).cast("bigint").alias(r) for r in ELEMENT_RULES],
-        F.count(F.lit(1)).alias("__rows"),
+    combined = flags.agg(
+        *[F.sum(F.when(F.col(r), F.col("__copies")).otherwise(0)).cast("bigint").alias(r) for r in row_rules],
+        *[F.sum(F.col(r) * F.col("__copies")).cast("bigint").alias(r) for r in ELEMENT_RULES],
+        F.sum(F.col("__copies") - 1).cast("bigint").alias("repeated_row"),
     )
-    distinct_rows = postings.distinct().agg(F.count(F.lit(1)).alias("__distinct"))
-    combined = totals.join(distinct_rows).withColumn("repeated_row", F.col("__rows") - F.col("__distinct"))
     return _unpivot(combined, ROW_RULES + ELEMENT_RULES, "rule", "violations").select(
         "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
     )

@@ -197,22 +197,13 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Per declared primary key: null keys, values held by several rows, and surplus rows."""
     out = None
     for table, key in WAREHOUSE_PRIMARY_KEYS:
-        df = tables[table]
-        nulls = df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"))
-        dupes = (
-            df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .agg(F.count(F.lit(1)).alias("duplicated_values"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus_rows"))
-        )
-        row = nulls.join(dupes).select(
-            F.lit(table).alias("table_name"),
-            F.lit(key).alias("key_column"),
-            F.col("null_keys").cast("bigint"),
-            F.col("duplicated_values").cast("bigint"),
-            F.col("surplus_rows").cast("bigint"),
-        )
+        counts = tables[table].groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        repeated = F.col("k").isNotNull() & (F.col("n") > 1)
+        row = counts.agg(
+            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+            F.count(F.when(repeated, 1)).cast("bigint").alias("duplicated_values"),
+            F.coalesce(F.sum(F.when(repeated, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("surplus_rows"),
+        ).select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "null_keys", "duplicated_values", "surplus_rows")
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -223,15 +214,17 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for child, ccol, parent, pcol in WAREHOUSE_FOREIGN_KEYS:
         values = tables[child].select(F.col(ccol).alias("v"))
         parents = tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
-        orphans = values.where(F.col("v").isNotNull()).join(parents, "v", "left_anti").agg(F.count(F.lit(1)).alias("o"))
-        nulls = values.agg(F.count(F.when(F.col("v").isNull(), 1)).alias("n"))
-        row = orphans.join(nulls).select(
+        found = parents.withColumn("found", F.lit(True))
+        row = values.join(found, "v", "left").agg(
+            F.count(F.when(F.col("v").isNotNull() & F.col("found").isNull(), 1)).cast("bigint").alias("orphan_rows"),
+            F.count(F.when(F.col("v").isNull(), 1)).cast("bigint").alias("null_refs"),
+        ).select(
             F.lit(child).alias("child_table"),
             F.lit(ccol).alias("child_column"),
             F.lit(parent).alias("parent_table"),
             F.lit(pcol).alias("parent_column"),
-            F.col("o").cast("bigint").alias("orphan_rows"),
-            F.col("n").cast("bigint").alias("null_refs"),
+            "orphan_rows",
+            "null_refs",
         )
         out = row if out is None else out.unionByName(row)
     return out
