@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hiring_mart.plans import landing
-from tests import landing_reference as ref
+from tests import landing_brute_force as ref
 from tests.conftest import _norm, data_dir, spark_rows
 
 
@@ -16,7 +16,7 @@ def _lines(source):
 
 
 def _row(t):
-    """A reference posting in the normal form the Spark rows take in the comparisons."""
+    """A brute-force posting in the normal form the Spark rows take in the comparisons."""
     id_, adverts, benefits, company, sector, title, city, applicants = t
     if adverts is not None:
         adverts = dict(zip(ref.DECLARED["adverts"], adverts))
