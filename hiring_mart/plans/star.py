@@ -179,8 +179,39 @@ def keyed_fact(
     applicant element ``app``; the fact, the skill bridges and the dated fact
     are all projections of this one numbered table.
     """
-    grain = application_grain(postings).withColumn("publicationDate_key", epoch_date("pub_text"))
-    resolved = resolve_fact_keys(grain, companies, jobs, applicants, adverts)
+    # Company, job and advert keys depend only on the posting, so they are
+    # resolved on posting rows before the applicants are exploded; only the
+    # applicant lookup runs on application rows.
+    rows = postings.select(
+        F.col("id").alias("job_id"),
+        F.col("adverts.publicationDateTime").alias("pub_text"),
+        F.col("adverts.id").alias("advert_id"),
+        F.col("company"),
+        F.col("applicants"),
+    ).dropna(how="any")
+    per_posting = (
+        rows.join(companies.select(F.col("name").alias("company"), F.col("key").alias("company_key")), "company")
+        .join(jobs.select(F.col("id").alias("job_id"), F.col("key").alias("job_key")), "job_id")
+        .join(adverts.select(F.col("id").alias("advert_id"), F.col("key").alias("advert_key")), "advert_id")
+    )
+    grain = (
+        per_posting.select(
+            "job_id", "pub_text", "advert_id", "company", "company_key", "job_key", "advert_key",
+            F.explode("applicants").alias("app"),
+        )
+        .where(F.col("app").isNotNull())
+        .distinct()
+        .withColumn("publicationDate_key", epoch_date("pub_text"))
+    )
+    resolved = grain.join(
+        applicants.select(
+            F.col("firstName").alias("_fn"),
+            F.col("lastName").alias("_ln"),
+            F.col("age").alias("_age"),
+            F.col("key").alias("applicant_key"),
+        ),
+        (F.col("app.firstName") == F.col("_fn")) & (F.col("app.lastName") == F.col("_ln")) & (F.col("app.age") == F.col("_age")),
+    ).select("job_id", "pub_text", "app", *FACT_ORDER)
     return with_sequential_key(resolved, [*FACT_ORDER, *FACT_TIE_BREAKERS])
 
 
