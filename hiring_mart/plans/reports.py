@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiring_mart.functions.bands import AGE_BANDS, OVER_LABEL, age_band
-from hiring_mart.functions.epoch import SECONDS_PER_DAY, epoch_date, epoch_seconds, epoch_timestamp
+from hiring_mart.functions.epoch import SECONDS_PER_DAY, epoch_date, epoch_seconds
 from hiring_mart.operators.keys import lower_median, rank_within_groups
 from hiring_mart.operators.reshape import applications, distinct_skills
 from hiring_mart.plans.star import Star
