@@ -14,6 +14,7 @@ null attribute is left out of the job, advert and applicant dimensions, and
 inner joins then leave its facts out too.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from hiring_mart.functions.epoch import epoch_date, yyyymmdd
 from hiring_mart.operators.keys import with_sequential_key
 from hiring_mart.operators.reshape import distinct_skills
 from hiring_mart.schemas import CALENDAR_COLUMNS
-from hiring_mart.sources.storage import mart_root, publish, write_table
+from hiring_mart.sources.storage import ensure_checkpoint_dir, mart_root, publish, write_table
 from hiring_mart.sources.tables import read_calendar_master, read_postings
 
 # ---------------------------------------------------------------------------
@@ -405,12 +406,34 @@ application_fact_dated_job = _table_job("application_fact_dated")
 application_own_skills_job = _table_job("application_own_skills")
 
 
-def build_star_schema(star: Star, root: str) -> list[tuple[str, int]]:
-    """Write the ten presentation tables under ``root``: dimensions, then bridge, fact and skill bridge."""
-    counts = []
-    for name in STAR_TABLES:
-        counts.append((name, write_table(star.table(name), f"{root}/{name}", name)))
-    return counts
+# Tables written together in each stage of a refresh; a stage starts when the
+# tables it reads are written.
+STAR_STAGES = [
+    ["calendar_dim", "company_dim", "job_dim", "advert_dim", "applicant_dim", "benefit_dim", "skill_dim"],
+    ["job_benefit_bridge", "application_fact"],
+    ["application_skillset_bridge"],
+]
+
+
+def build_star_schema(star: Star, root: str, parallelism: int = 4) -> list[tuple[str, int]]:
+    """Write the ten presentation tables under ``root``: dimensions, then bridge and fact, then skill bridge.
+
+    Tables of one stage are independent and are submitted as concurrent
+    Spark jobs from ``parallelism`` threads, so small tables do not leave the
+    cluster idle while each waits for the previous one.
+    """
+    ensure_checkpoint_dir(star.postings.sparkSession)
+    counts: dict[str, int] = {}
+
+    def build(name: str) -> tuple[str, int]:
+        return name, write_table(star.table(name), f"{root}/{name}", name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for stage in STAR_STAGES:
+            if "application_fact" in stage:
+                star.table("keyed_fact")
+            counts.update(dict(pool.map(build, stage)))
+    return [(name, counts[name]) for name in STAR_TABLES]
 
 
 def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
