@@ -415,6 +415,16 @@ STAR_STAGES = [
 ]
 
 
+def prepare_star(star: Star, parallelism: int = 4) -> Star:
+    """Assign the dimension keys concurrently, then number the fact, ahead of writing."""
+    ensure_checkpoint_dir(star.postings.sparkSession)
+    dims = ["company_dim", "job_dim", "advert_dim", "applicant_dim", "benefit_dim", "skill_dim"]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(star.table, dims))
+    star.table("keyed_fact")
+    return star
+
+
 def build_star_schema(star: Star, root: str, parallelism: int = 4) -> list[tuple[str, int]]:
     """Write the ten presentation tables under ``root``: dimensions, then bridge and fact, then skill bridge.
 

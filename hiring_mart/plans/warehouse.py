@@ -7,10 +7,12 @@ constraints are not enforced by Parquet tables, so they are checked as
 distributed aggregations that report violations.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiring_mart.plans.star import Star, load_star
+from hiring_mart.plans.star import Star, load_star, prepare_star
 from hiring_mart.schemas import (
     WAREHOUSE_FOREIGN_KEYS,
     WAREHOUSE_NOT_NULL,
@@ -87,16 +89,22 @@ def _ddl(table: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in WAREHOUSE_TABLES[table])
 
 
-def load_warehouse(spark: SparkSession, star: Star, database: str, location: str) -> list[tuple[str, int]]:
+def load_warehouse(
+    spark: SparkSession, star: Star, database: str, location: str, parallelism: int = 4
+) -> list[tuple[str, int]]:
     """Declare the ten tables in ``database`` (data under ``location``), replace their contents, add the role views."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    counts = []
-    for table, df in warehouse_tables(star).items():
+    prepare_star(star, parallelism)
+    tables = warehouse_tables(star)
+    for table in tables:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(table)}) USING parquet "
             f"LOCATION '{location}/{table}'"
         )
-        counts.append((table, _insert_overwrite(df, f"{database}.{table}", table)))
+    # The ten inserts are independent once the keys are assigned.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        loaded = dict(pool.map(lambda t: (t, _insert_overwrite(tables[t], f"{database}.{t}", t)), list(tables)))
+    counts = [(table, loaded[table]) for table in tables]
     calendar = spark.table(f"`{database}`.`calendar_dim`")
     for view in ROLE_VIEWS:
         cols = ", ".join(
