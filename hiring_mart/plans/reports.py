@@ -20,7 +20,7 @@ from hiring_mart.functions.bands import AGE_BANDS, OVER_LABEL, age_band
 from hiring_mart.functions.epoch import SECONDS_PER_DAY, epoch_date, epoch_seconds
 from hiring_mart.operators.keys import lower_median, rank_within_groups
 from hiring_mart.operators.reshape import applications, distinct_skills
-from hiring_mart.plans.star import Star
+from hiring_mart.plans.star import Star, prepare_star
 from hiring_mart.sources.storage import ensure_checkpoint_dir
 from hiring_mart.sources.tables import read_calendar_master, read_postings
 
@@ -457,7 +457,7 @@ def _postings_job(fn):
 
 def applications_by_sector_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications per (sector, publication year) from the fact joined to the job dimension."""
-    return applications_by_sector_year(Star(read_postings(spark, source_dir)))
+    return applications_by_sector_year(prepare_star(Star(read_postings(spark, source_dir))))
 
 
 def weekday_publication_pattern_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -378,6 +378,10 @@ class Star:
         return self._get(name, builders[name])
 
 
+# Tables computed from the numbered fact.
+FACT_TABLES = {"application_fact", "application_skillset_bridge", "application_fact_dated", "application_own_skills"}
+
+
 def load_star(spark: SparkSession, source_dir: str) -> Star:
     return Star(read_postings(spark, source_dir), read_calendar_master(spark, source_dir))
 
@@ -385,6 +389,8 @@ def load_star(spark: SparkSession, source_dir: str) -> Star:
 def _table_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         star = load_star(spark, source_dir)
+        if name in FACT_TABLES:
+            prepare_star(star)
         return publish(spark, star.table(name), mart_root(spark, source_dir), name)
 
     job.__name__ = f"{name}_job"
