@@ -11,6 +11,7 @@ import hashlib
 import logging
 import os
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,6 +81,10 @@ def table_written(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+_COMMIT_LOCK = threading.Lock()
+_LOG_SCHEMA = "name string, path string, tag string, rows bigint, seq bigint"
+
+
 class CommittedTable:
     """A table replaced by whole versions, so no reader sees a half-written one.
 
@@ -98,7 +103,7 @@ class CommittedTable:
     def _log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.log_path):
             return None
-        return self.spark.read.parquet(self.log_path).where(F.col("name") == self.name)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).where(F.col("name") == self.name)
 
     def latest(self):
         """The newest commit row (path, tag, rows, seq) of this table, or None."""
@@ -117,9 +122,12 @@ class CommittedTable:
         path = f"{self.root}/{self.name}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
         rows = write_table(df, path, self.name, mode="errorifexists")
         entry = self.spark.createDataFrame(
-            [(self.name, path, tag, rows, seq)], "name string, path string, tag string, rows bigint, seq bigint"
+            [(self.name, path, tag, rows, seq)], _LOG_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        # Two appends to one folder at once would share the committer's
+        # temporary folder, so commits to a log are serialised.
+        with _COMMIT_LOCK:
+            entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return rows
 
 
