@@ -93,7 +93,7 @@ def load_warehouse(
     spark: SparkSession, star: Star, database: str, location: str, parallelism: int = 4
 ) -> list[tuple[str, int]]:
     """Declare the ten tables in ``database`` (data under ``location``), replace their contents, add the role views."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     prepare_star(star, parallelism)
     tables = warehouse_tables(star)
     for table in tables:
