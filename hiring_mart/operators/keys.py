@@ -155,9 +155,17 @@ def rank_within_groups(
     (partition, group present in it): each group's row count in earlier
     partitions and its first position in this one.
     """
-    if df.count() <= single_task_rows:
+    # Computed once for the size check, the range sample and the sort.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= single_task_rows:
         window = Window.partitionBy(*group_cols).orderBy(*_order(order_cols))
-        return df.withColumn(rank, F.row_number().over(window).cast("long"))
+        return cached.withColumn(rank, F.row_number().over(window).cast("long"))
+    ranked = _distributed_group_rank(cached, group_cols, order_cols, rank, num_partitions)
+    cached.unpersist()
+    return ranked
+
+
+def _distributed_group_rank(df: DataFrame, group_cols, order_cols, rank: str, num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     groups = [F.col(c) if isinstance(c, str) else c for c in group_cols]
