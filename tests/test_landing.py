@@ -45,3 +45,25 @@ def test_quarantine(spark, source):
     actual = spark_rows(landing.quarantine_bad_lines_job(spark, data_dir(source)))
     _, findings = ref.all_layouts(_lines(source))
     assert actual == Counter(findings)
+
+
+@pytest.mark.parametrize("source", ["sf0.001", "odd"])
+def test_staging_report_per_file(spark, source):
+    from hiring_mart.plans.landing import staging_report
+    from hiring_mart.sources.tables import read_posting_lines
+
+    lines = _lines(source)
+    objects, findings = ref.all_layouts(lines)
+    staged = Counter(src for src, *_ in objects)
+    unparsable = Counter(src for src, _, reason, _ in findings if reason == "unparsable")
+    not_object = Counter(src for src, _, reason, _ in findings if reason == "not_object")
+    read = Counter(src for src, _, value in lines if value.rstrip("\r").strip())
+    got = {r.source_file: r for r in staging_report(read_posting_lines(spark, data_dir(source))).collect()}
+    assert set(got) == set(read)
+    for src, r in got.items():
+        assert (r.lines_read, r.objects_staged, r.values_dropped, r.unparsable_dropped) == (
+            read[src],
+            staged[src],
+            not_object[src],
+            unparsable[src],
+        )
