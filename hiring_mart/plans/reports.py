@@ -290,11 +290,11 @@ def status_mix_by_company(postings: DataFrame) -> DataFrame:
     rows = postings.where(F.col("company").isNotNull() & F.col("adverts.id").isNotNull())
     status = F.lower(F.trim(F.col("adverts.status")))
     cls = F.when(status == "active", "active").when(status == "inactive", "inactive").otherwise("other")
-    tagged = rows.select("company", F.col("adverts.id").alias("advert_id"), cls.alias("cls"))
+    tagged = rows.select("company", F.col("adverts.id").alias("advert_id"), cls.alias("cls")).distinct()
     return tagged.groupBy("company").agg(
-        F.count_distinct(F.when(F.col("cls") == "active", F.col("advert_id"))).alias("active_adverts"),
-        F.count_distinct(F.when(F.col("cls") == "inactive", F.col("advert_id"))).alias("inactive_adverts"),
-        F.count_distinct(F.when(F.col("cls") == "other", F.col("advert_id"))).alias("other_adverts"),
+        F.count(F.when(F.col("cls") == "active", 1)).alias("active_adverts"),
+        F.count(F.when(F.col("cls") == "inactive", 1)).alias("inactive_adverts"),
+        F.count(F.when(F.col("cls") == "other", 1)).alias("other_adverts"),
     )
 
 

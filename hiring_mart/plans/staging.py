@@ -144,11 +144,13 @@ VERSIONED_FIELDS = ["adverts", "benefits", "company", "sector", "title", "city",
 def conflicting_job_versions(postings: DataFrame) -> DataFrame:
     """Job ids staged in two or more differing versions, and which fields differ."""
     rows = postings.where(F.col("id").isNotNull())
-    # Each field wrapped in a struct so a null value is counted as a value.
+    # A field differs when its smallest and largest values differ; each is
+    # wrapped in a struct so a null compares as a value. Only the version count
+    # is a distinct aggregate, so rows are not expanded once per field.
     per_id = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*VERSIONED_FIELDS)).alias("versions"),
-        *[(F.count_distinct(F.struct(c)) > 1).alias(f"__d_{c}") for c in VERSIONED_FIELDS],
+        *[(F.min(F.struct(c)) != F.max(F.struct(c))).alias(f"__d_{c}") for c in VERSIONED_FIELDS],
     )
     differing = F.array_sort(
         F.filter(
