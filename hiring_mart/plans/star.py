@@ -244,7 +244,7 @@ def resolve_fact_keys(
 
 
 def application_fact(keyed: DataFrame) -> DataFrame:
-    """The fact as coded: dated by advert publication."""
+    """The presentation fact: dated by advert publication."""
     return keyed.select(*FACT_ORDER, "key")
 
 
@@ -279,7 +279,7 @@ def application_skillset_bridge(postings: DataFrame, keyed: DataFrame, skills: D
 
 
 def application_fact_dated(keyed: DataFrame) -> DataFrame:
-    """The documented fact: same rows and keys, dated by the application date (yyyymmdd)."""
+    """The warehouse fact: same rows and keys, dated by the application date (yyyymmdd)."""
     return keyed.select(
         "key",
         yyyymmdd(epoch_date("app.applicationDate")).alias("date_key"),

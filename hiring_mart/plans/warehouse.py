@@ -1,8 +1,8 @@
 """The warehouse layer: conform presentation tables to the declared schema, load them, check them.
 
 The declared warehouse renames and reorders the presentation columns, dates
-the fact by the application date (the documented fact) and links each
-application to its own applicant's skills (the documented bridge). Declared
+the fact by the application date (the warehouse fact) and links each
+application to its own applicant's skills (the warehouse skill bridge). Declared
 constraints are not enforced by Parquet tables, so they are checked as
 distributed aggregations that report violations.
 """
