@@ -219,3 +219,55 @@ def lower_median(
     result = result.checkpoint(eager=True)
     values.unpersist()
     return result
+
+
+def running_totals(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    values: dict[str, Column],
+    num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
+    """``df`` plus, for each ``alias: value`` pair, the running sum of the value within the group.
+
+    Sums are inclusive of the current row, in the order of ``order_cols``.
+    Up to ``single_task_rows`` rows, a window per group does it. Beyond that,
+    rows are range-partitioned on (group, order) and checkpointed; each
+    partition sums its share of a group locally, and adds the group's totals
+    from earlier partitions (a table with one row per partition and group
+    present in it), so a group holding most of the rows is summed by many
+    tasks.
+    """
+    cached = df.withColumns({f"__val_{a}": v for a, v in values.items()}).persist(StorageLevel.MEMORY_AND_DISK)
+    order = _order([*group_cols, *order_cols])
+    if cached.count() <= single_task_rows:
+        window = Window.partitionBy(*group_cols).orderBy(*_order(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
+        out = cached.withColumns({a: F.sum(f"__val_{a}").over(window) for a in values})
+        return out.drop(*[f"__val_{a}" for a in values])
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = key_partitions(df, num_partitions)
+    ranked = (
+        cached.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    cached.unpersist()
+    local = Window.partitionBy(_PART, *group_cols).orderBy(*_order(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranked.withColumns({f"__loc_{a}": F.sum(f"__val_{a}").over(local) for a in values})
+    totals = ranked.groupBy(_PART, *group_cols).agg(*[F.sum(f"__val_{a}").alias(f"__tot_{a}") for a in values])
+    before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(_PART).alias("__p"),
+        *[F.col(g).alias(f"__o_{g}") for g in group_cols],
+        *[F.coalesce(F.sum(f"__tot_{a}").over(before), F.lit(0)).alias(f"__off_{a}") for a in values],
+    )
+    cond = [F.col(_PART) == F.col("__p")] + [F.col(g).eqNullSafe(F.col(f"__o_{g}")) for g in group_cols]
+    joined = summed.join(offsets, cond)
+    out = joined.withColumns({a: F.col(f"__off_{a}") + F.col(f"__loc_{a}") for a in values})
+    helpers = [_PART, "__p", *[f"__o_{g}" for g in group_cols]]
+    for a in values:
+        helpers += [f"__val_{a}", f"__loc_{a}", f"__off_{a}"]
+    return out.drop(*helpers)

@@ -14,13 +14,15 @@ readings are offered:
 
 Line files are handled row by row with no shuffle. A document file is split
 into its top-level elements by a running bracket depth over its lines (string
-literals removed first), so each object is assembled from its own lines and no
-task ever holds more than one file's ordering state.
+literals removed first), computed with distributed running totals, so each
+object is assembled from its own lines and even a very large document file is
+spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiring_mart.operators.keys import running_totals
 from hiring_mart.schemas import APPLICANT_TYPE, DECLARED_FIELDS, POSTING_COLUMNS, POSTING_SCHEMA
 
 _STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
@@ -106,8 +108,6 @@ def _document_elements(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     bare = F.regexp_replace(text, _STRING_LITERAL, '""')
     opens = F.length(bare) - F.length(F.regexp_replace(bare, r"[\[{]", ""))
     closes = F.length(bare) - F.length(F.regexp_replace(bare, r"[\]}]", ""))
-    in_file = Window.partitionBy("source_file").orderBy("line_no")
-    depth_before = F.coalesce(F.sum(opens - closes).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     marked = lines.select(
         "source_file",
         "line_no",
@@ -115,12 +115,16 @@ def _document_elements(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         text.alias("text"),
         trimmed.alias("trimmed"),
         (opens - closes).alias("delta"),
-        depth_before.alias("depth"),
     )
+    # Depth before each line: the running bracket balance of the file's earlier lines.
+    marked = running_totals(marked, ["source_file"], ["line_no"], {"depth_after": F.col("delta")})
+    marked = marked.withColumn("depth", F.col("depth_after") - F.col("delta"))
     closing = (F.col("depth") == 1) & F.col("trimmed").startswith("]")
     start = (F.col("depth") == 1) & (F.col("trimmed") != "") & ~closing
-    marked = marked.withColumn("is_start", start).withColumn("is_closing", closing).withColumn(
-        "element", F.sum(F.when(start, 1).otherwise(0)).over(in_file.rowsBetween(Window.unboundedPreceding, 0))
+    marked = marked.withColumn("is_start", start).withColumn("is_closing", closing)
+    # Element number of each line: the running count of element starts.
+    marked = running_totals(
+        marked, ["source_file"], ["line_no"], {"element": F.when(F.col("is_start"), 1).otherwise(0)}
     )
     body = marked.where((F.col("depth") >= 1) & ~F.col("is_closing") & (F.col("element") >= 1))
     grouped = body.groupBy("source_file", "element").agg(

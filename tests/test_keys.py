@@ -70,3 +70,23 @@ def test_rank_within_groups_and_lower_median(spark, single_task_rows):
         values = sorted(v for gg, v in rows if gg == g and v is not None)
         if values:
             assert medians[g] == values[(len(values) - 1) // 2]
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10**6])
+def test_running_totals_match_brute_force(spark, single_task_rows):
+    from hiring_mart.operators.keys import running_totals
+
+    rng = random.Random(9)
+    # One file holding most lines, as a very large landing file would.
+    rows = [("big", i, rng.randint(-2, 3)) for i in range(400)] + [(f"f{i % 7}", i, rng.randint(-2, 3)) for i in range(90)]
+    df = spark.createDataFrame(rows, "file string, line int, delta int").repartition(5)
+    out = running_totals(
+        df, ["file"], ["line"], {"total": F.col("delta"), "ones": F.lit(1)}, num_partitions=6, single_task_rows=single_task_rows
+    ).collect()
+    expected = {}
+    for f in {r[0] for r in rows}:
+        acc = 0
+        for n, (_, line, delta) in enumerate(sorted(r for r in rows if r[0] == f)):
+            acc += delta
+            expected[(f, line)] = (acc, n + 1)
+    assert {(r.file, r.line): (r.total, r.ones) for r in out} == expected
