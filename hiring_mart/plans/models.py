@@ -26,7 +26,7 @@ from hiring_mart.functions.text import normal_person_name
 from hiring_mart.operators.keys import lower_median
 from hiring_mart.operators.reshape import applications, complete_person, distinct_skills
 from hiring_mart.plans.analytics import job_skill_sets
-from hiring_mart.sources.storage import mart_root
+from hiring_mart.sources.storage import ensure_checkpoint_dir, mart_root
 from hiring_mart.sources.tables import read_postings
 
 
@@ -142,14 +142,25 @@ def skill_recommendation(postings: DataFrame, min_support: float = 0.002, min_co
         .groupBy("firstName", "lastName", "age")
         .agg(F.array_sort(F.collect_set("skill")).alias("skills"))
     )
-    rules = model.associationRules.select(
-        "antecedent", F.explode("consequent").alias("skill"), "confidence", "lift"
+    # Rules are numbered once (checkpointed, so the numbers are stable) and
+    # matched to people by an equi-join on skill: a person covers a rule's
+    # antecedent when all of its items are among the person's skills.
+    ensure_checkpoint_dir(postings.sparkSession)
+    rules = model.associationRules.withColumn("rule", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rule_items = rules.select("rule", F.size("antecedent").alias("k"), F.explode("antecedent").alias("skill"))
+    person_cols = ["firstName", "lastName", "age"]
+    person_items = people.select(*person_cols, F.explode("skills").alias("skill"))
+    covered = (
+        person_items.join(rule_items, "skill")
+        .groupBy(*person_cols, "rule", "k")
+        .agg(F.count(F.lit(1)).alias("matched"))
+        .where(F.col("matched") == F.col("k"))
+        .select(*person_cols, "rule")
     )
-    offers = (
-        people.join(rules, F.size(F.array_except("antecedent", "skills")) == 0)
-        .where(~F.array_contains("skills", F.col("skill")))
-        .groupBy("firstName", "lastName", "age", "skill")
-        .agg(F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
+    consequents = rules.select("rule", F.explode("consequent").alias("skill"), "confidence", "lift")
+    offered = covered.join(consequents, "rule").join(person_items, [*person_cols, "skill"], "left_anti")
+    offers = offered.groupBy(*person_cols, "skill").agg(
+        F.max("confidence").alias("confidence"), F.max("lift").alias("lift")
     )
     order = Window.partitionBy("firstName", "lastName", "age").orderBy(
         F.col("confidence").desc(), F.col("lift").desc(), F.col("skill")
