@@ -231,16 +231,17 @@ def _unknown_names(keys: Column, declared: list[str]) -> Column:
     return F.array_except(F.coalesce(keys, F.array().cast("array<string>")), allowed)
 
 
-def quarantine_findings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_findings(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """(findings, clean objects) of the landing lines.
 
     findings: source_file, line_no, reason, value — 'unparsable' lines or
     documents, 'not_object' values, and per object 'unknown_field' once per
     undeclared field name at any level and 'type_mismatch' once per declared
     int field holding a non-integer or declared array holding a non-array.
-    value is the line's text cut to 200 characters.
+    value is the line's text cut to 200 characters. ``parsed`` may pass in
+    :func:`landing_values` of the same lines, computed once by the caller.
     """
-    values, unparsable = landing_values(lines)
+    values, unparsable = parsed if parsed is not None else landing_values(lines)
 
     def cut(c: Column) -> Column:
         return F.substring(c, 1, 200)
