@@ -89,7 +89,7 @@ def age_band_mix_by_sector(postings: DataFrame) -> DataFrame:
     return counts.select("sector", "age_range", "applications", (F.col("applications") / total).alias("share"))
 
 
-def _delays(postings: DataFrame) -> DataFrame:
+def application_delays(postings: DataFrame) -> DataFrame:
     """(sector, delay in days) per distinct (application, sector, publication seconds)."""
     apps = applications(postings, ["sector", F.col("adverts.publicationDateTime").alias("pub_text")])
     timed = apps.select(
@@ -106,7 +106,7 @@ def _delays(postings: DataFrame) -> DataFrame:
 
 def time_to_apply_stats(postings: DataFrame) -> DataFrame:
     """Per sector: count, mean, lower median, extremes and share before publication of application delays."""
-    delays = _delays(postings).persist(StorageLevel.MEMORY_AND_DISK)
+    delays = application_delays(postings).persist(StorageLevel.MEMORY_AND_DISK)
     stats = delays.groupBy("sector").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("delay").alias("mean_days"),
