@@ -199,10 +199,11 @@ def _counted_windows(contexts: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and the kept bytes where some were removed.
+    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and the kept text where bytes were removed.
 
-    ``kept`` is null for documents that stay as they are. ``docs`` is read
-    three times.
+    ``kept`` is null for documents that stay as they are; where a cut parts a
+    character, it lacks what is left of the character. ``docs`` is read three
+    times.
     """
     docs = id_and_text(docs)
     whole = stored(
@@ -246,11 +247,11 @@ def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Da
                 gone = merged([(r["start"], r["end"]) for r in ranges_])
                 ends = [0, *(e for _, e in gone)]
                 kept = b"".join(text[a:b] for a, b in zip(ends, [*(s for s, _ in gone), len(text)], strict=True))
-                out.append((doc_id, len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
+                out.append((doc_id, len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
             yield pd.DataFrame(out, columns=["doc_id", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     cut = texts.join(by_text, "doc_id").mapInPandas(
-        remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+        remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string, kept string"
     )
     is_copy = F.col("copy_of").isNotNull()
     return (
@@ -262,7 +263,7 @@ def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Da
             F.when(is_copy, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
             F.when(is_copy, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
             F.when(is_copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
-            F.when(is_copy, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
+            F.when(is_copy, F.lit("")).otherwise(F.col("kept")).alias("kept"),
         )
     )
 
