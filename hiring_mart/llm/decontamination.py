@@ -15,9 +15,9 @@ each task holds is bounded. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -58,13 +58,17 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 class ItemIndex:
     """Fingerprints of some items, findable by any block that differs in few bits."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: tuple[tuple[int, str], ...]):
         words, at = hashed_words([t.encode().translate(_PUNCTUATION) for _, t in items])
         self.ids = [i for i, _ in items]
         self.words = np.diff(at)
         self.shingles = [shingle_hashes(words[a:b]) for a, b in zip(at, at[1:])]
         self.counts = [Counter(s.tolist()) for s in self.shingles]
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        self.sizes_with: dict[int, set[int]] = defaultdict(set)
+        for size, own in zip(self.words.tolist(), self.counts, strict=True):
+            for shingle in own:
+                self.sizes_with[shingle].add(size)
         prints = [fingerprints(signs(s).sum(axis=0)[None])[0] if len(s) else 0 for s in self.shingles]
         self.prints = np.array(prints, dtype=np.uint64)
         flips = [sum(1 << b for b in c) for n in range(RADIUS // BLOCKS + 1) for c in combinations(range(_BITS), n)]
@@ -95,29 +99,33 @@ class ItemIndex:
     def matches(self, words: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(item, first word, words, similarity) of the best window for each item that the text contains."""
         best: dict[int, tuple[int, int, float]] = {}
-        hashes = {n: shingle_hashes(words[:]) if n == SHINGLE_WORDS else None for n in (SHINGLE_WORDS,)}
-        for size in self.by_size:
-            n = min(size, len(words))
-            width = min(SHINGLE_WORDS, size)
-            if n < width:
-                continue
-            if width not in hashes:
-                hashes[width] = shingle_hashes(words, width)
-            shingles, span = hashes[width], n - width + 1
-            hits = np.concatenate([[0], np.cumsum(np.isin(shingles, self.known))])
-            starts = np.flatnonzero(hits[span:] > hits[:-span])
-            if not len(starts):
-                continue
-            sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(signs(shingles), axis=0, dtype=np.int32)])
-            prints = fingerprints(sums[starts + span] - sums[starts])
-            for window, item in self.near(prints, size).tolist():
-                first = int(starts[window])
-                alike = weighted_similarity(Counter(shingles[first : first + span].tolist()), self.counts[item])
-                if 100 * alike >= PERCENT and alike > best.get(item, (0, 0, 0.0))[2]:
-                    best[item] = (first, n, alike)
+        for width in {min(SHINGLE_WORDS, size) for size in self.by_size if min(SHINGLE_WORDS, size) <= len(words)}:
+            shingles = shingle_hashes(words, width)
+            known = np.isin(shingles, self.known)
+            hits = np.concatenate([[0], np.cumsum(known)])
+            sizes = set().union(*(self.sizes_with[x] for x in shingles[known].tolist()))
+            sums = None
+            for size in sorted(x for x in sizes if min(SHINGLE_WORDS, x) == width):
+                n = min(size, len(words))
+                span = n - width + 1
+                starts = np.flatnonzero(hits[span:] > hits[:-span])
+                if sums is None:
+                    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(signs(shingles), axis=0, dtype=np.int32)])
+                prints = fingerprints(sums[starts + span] - sums[starts])
+                for window, item in self.near(prints, size).tolist():
+                    first = int(starts[window])
+                    alike = weighted_similarity(Counter(shingles[first : first + span].tolist()), self.counts[item])
+                    if 100 * alike >= PERCENT and alike > best.get(item, (0, 0, 0.0))[2]:
+                        best[item] = (first, n, alike)
         return [(self.ids[item], *found) for item, found in sorted(best.items())]
 
 
+@lru_cache(maxsize=2)
+def item_index(items: tuple[tuple[int, str], ...]) -> ItemIndex:
+    """The index of a block of items, built once in each Python worker."""
+    return ItemIndex(items)
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it, with the best matching window.
 
@@ -127,10 +135,10 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     blocks: list[DataFrame] = []
     rows = [(r["item_id"], r["text"]) for r in texts.orderBy("item_id", "text").toLocalIterator()]
     for at in range(0, max(1, len(rows)), ITEM_BLOCK):
-        some = rows[at : at + ITEM_BLOCK]
+        some = tuple(rows[at : at + ITEM_BLOCK])
 
-        def search(batches: Iterator[pd.DataFrame], some: list = some) -> Iterator[pd.DataFrame]:
-            index = ItemIndex(some)
+        def search(batches: Iterator[pd.DataFrame], some: tuple = some) -> Iterator[pd.DataFrame]:
+            index = item_index(some)
             for batch in batches:
                 words, at = hashed_words([t.encode().translate(_PUNCTUATION) for t in batch["text"]])
                 spans = list(zip(at, at[1:]))

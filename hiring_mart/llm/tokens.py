@@ -14,6 +14,7 @@ import re
 import numpy as np
 
 END_ID = 0
+_BATCH_CHARACTERS = 1_000_000
 _DIGIT = "0"
 _SEPARATOR = " " + _DIGIT
 #: Stands for the ids of a piece that can only be encoded with the text around it.
@@ -35,7 +36,7 @@ class PieceEncoder:
     special token are ordinary text.
     """
 
-    def __init__(self, path: str, memory: int = 1_000_000):
+    def __init__(self, path: str, memory: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -47,6 +48,16 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, without any end id."""
+        out: list[bytes] = []
+        first, size = 0, 0
+        for i, text in enumerate(texts):  # few texts at a time: their pieces take far more memory than they do
+            size += len(text)
+            if size >= _BATCH_CHARACTERS:
+                out += self._encode_batch(texts[first : i + 1])
+                first, size = i + 1, 0
+        return out + self._encode_batch(texts[first:])
+
+    def _encode_batch(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > self._memory:
             self._known.clear()
         known, rows, unseen = self._known.get, [], {}
