@@ -6,9 +6,10 @@ share with a group by counting its cells there, and compares documents only in
 groups that reach the bound. Every link is checked on the whole shingle sets.
 
 Documents with equal sets are joined first and take part once. Longer
-documents enter the matrix with the ``SKETCH`` smallest shingle hashes: of a
-pair that is similar enough, at least ``SKETCH_SHARED`` of those are common to
-both but for a chance below one in 10**11. Shorter ones enter whole.
+documents enter the matrix with the ``SKETCH`` smallest shingle hashes, a random
+sample of the set; what two samples share is bounded from below with seven
+standard deviations to spare, a chance of about one in 10**11 to miss a link.
+Shorter ones enter whole.
 
 Null and empty texts link with nothing. An empty table gives an empty result.
 """
@@ -29,7 +30,6 @@ from hiring_mart.llm.work import id_and_text, read_documents, stored
 
 PERCENT = 75
 SKETCH = 128
-SKETCH_SHARED = 61
 BROADCAST_IDS = 1_000_000
 
 
@@ -52,10 +52,22 @@ def shingled(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(shingle, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
+def sampled_overlap(share: F.Column, size: F.Column) -> F.Column:
+    """How many of the ``SKETCH`` smallest hashes of ``size`` shingles lie within a ``share`` of them, but for seven standard deviations."""
+    left_out = F.greatest(F.lit(0.0), 1 - SKETCH / size)
+    return F.floor(SKETCH * share - 7 * F.sqrt(SKETCH * share * (1 - share) * left_out))
+
+
 def required_overlap(n: str = "n") -> F.Column:
     """How many matrix shingles a document of ``n`` shingles shares with any similar one, at least."""
-    small = F.ceil(F.col(n) * PERCENT / 100)
-    return F.when(F.col(n) * 100 <= PERCENT * SKETCH, small).otherwise(F.lit(SKETCH_SHARED))
+    whole, largest = F.ceil(F.col(n) * PERCENT / 100), F.col(n) * 100 / PERCENT
+    return F.when(largest <= SKETCH, whole).otherwise(F.least(whole, sampled_overlap(F.lit(PERCENT / 100), largest)))
+
+
+def required_of_pair(n: str, m: str) -> F.Column:
+    """The same for two documents of ``n`` and ``m`` shingles: similar sets share a fixed part of their summed sizes."""
+    shared, larger = (F.col(n) + F.col(m)) * PERCENT / (100 + PERCENT), F.greatest(n, m)
+    return F.when(larger <= SKETCH, F.ceil(shared)).otherwise(sampled_overlap(shared / larger, larger))
 
 
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -113,19 +125,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     matrix = cells.select("shingle", "group").distinct()
     columns = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
     cells = stored(cells.join(columns, "shingle"), "cells")
-    matrix = stored(cells.select("shingle", "group").distinct(), "matrix")
-    # A document needs so many common shingles that one is outside its most frequent ones.
-    rarest_last = Window.partitionBy("id").orderBy(F.desc("groups"), "shingle")
-    telling = cells.withColumn("_rank", F.row_number().over(rarest_last)).where(F.col("_rank") >= required_overlap())
-    other = matrix.select("shingle", F.col("group").alias("other"))
-    queries = telling.join(other, "shingle").where("group <> other").select("id", "other").distinct()
-    bound = (
-        queries.join(cells.select("id", "n", "shingle"), "id")
-        .join(other, ["shingle", "other"])
+    matrix = stored(
+        cells.groupBy("shingle", F.col("group").alias("other")).agg(F.min("n").alias("least_n"), F.max("n").alias("most_n")), "matrix"
+    )
+    # A document needs so many common shingles that some are outside its most frequent
+    # ones. Those outside are counted in each group; the others can all be there.
+    frequent_first = Window.partitionBy("id").orderBy(F.desc("groups"), "shingle")
+    telling = cells.withColumn("_rank", F.row_number().over(frequent_first)).where(F.col("_rank") >= required_overlap())
+    counted = (
+        telling.join(matrix, "shingle")
+        .where("group <> other")
         .groupBy("id", "other")
-        .agg(F.count("*").alias("overlap"), F.first("n").alias("n"))
+        .agg(F.count("*").alias("cells"), F.first("n").alias("n"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"))
     )
-    opened = bound.where(F.col("overlap") >= required_overlap()).select("id", "other", "n")
+    needed = F.when(F.col("least_n") == F.col("most_n"), required_of_pair("n", "least_n")).otherwise(required_overlap())
+    opened = counted.where(F.col("cells") + required_overlap() - 1 >= needed).select("id", "other", "n")
     member = cells.select(
         F.col("group").alias("other"), F.col("id").alias("member"), F.col("n").alias("member_n"), "shingle"
     )
@@ -134,8 +148,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(member, ["other", "shingle"])
         .where((F.col("n") * 100 >= F.col("member_n") * PERCENT) & (F.col("member_n") * 100 >= F.col("n") * PERCENT))
         .groupBy("id", "member")
-        .agg(F.count("*").alias("overlap"), F.first("n").alias("n"))
-        .where(F.col("overlap") >= required_overlap())
+        .agg(F.count("*").alias("overlap"), F.first("n").alias("n"), F.first("member_n").alias("member_n"))
+        .where(F.col("overlap") >= required_of_pair("n", "member_n"))
         .select(F.least("id", "member").alias("a"), F.greatest("id", "member").alias("b"))
         .distinct()
     )
