@@ -127,7 +127,7 @@ def grow_tree(docs: DataFrame) -> SuffixTree:
         rows = of.join(often, "context").select("context", "symbol", "n").orderBy("context", "symbol").toPandas()
         context, symbol, n = (rows[c].to_numpy() for c in rows)
         cuts = np.flatnonzero(np.diff(context, prepend=-1))
-        for a, b in zip(cuts, [*cuts[1:], len(context)], strict=True):
+        for a, b in zip(cuts, np.append(cuts[1:], len(context))):
             parent = states.get((int(context[a]) % SYMBOLS ** (length - 1), length - 1))
             if parent is None:
                 continue
