@@ -35,7 +35,8 @@ NAMES = [
     ("apache-1.1", "apache", r"apache (software )?licen[cs]e( version)? 1 1"),
     ("apache-2.0", "apache", r"apache (software )?licen[cs]e( version)? 2( 0)?"),
     ("apache", "apache", r"apache (software )?licen[cs]e"),
-    ("mit", "mit", r"mit licen[cs]e"),
+    ("mit", "mit license", r"mit license"),  # "mit" alone is a common German word
+    ("mit", "mit licence", r"mit licence"),
     ("bsd-2-clause", "bsd", r"(bsd 2 clause|simplified bsd)( licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(bsd 3 clause|new bsd|modified bsd)( licen[cs]e)?"),
     ("bsd", "bsd", r"bsd licen[cs]e"),
@@ -78,6 +79,11 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 
+def bound(value: F.Column, use) -> F.Column:
+    """``use`` applied to a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def word_line(text: F.Column) -> F.Column:
     """The words of a text with one blank between them."""
     return F.trim(F.regexp_replace(text, _NOT_WORDS, " "))
@@ -124,19 +130,20 @@ def not_contained(found: F.Column) -> F.Column:
     return F.filter(found, lambda b: ~F.exists(found, lambda a: covers(a, b)))
 
 
-def phrase_places(words: F.Column, phrase: str) -> F.Column:
-    """The numbers of the words at which a phrase starts."""
-    parts = phrase.split()
-    starts = F.sequence(F.lit(0), F.size(words) - 1)
-    same = lambda i: [F.get(words, i + k) == part for k, part in enumerate(parts)]
+def phrase_places(phrase: str):
+    """A function from an array of words to the numbers of those at which the phrase starts."""
+    first, *rest = phrase.split()
+
+    def places(words: F.Column) -> F.Column:
+        def here(i: F.Column) -> F.Column:
+            out = F.get(words, i) == first
+            for k, part in enumerate(rest, 1):
+                out = out & (F.get(words, i + k) == part)
+            return F.coalesce(out, F.lit(False))
 
-    def here(i: F.Column) -> F.Column:
-        out = F.lit(True)
-        for x in same(i):
-            out = out & F.coalesce(x, F.lit(False))
-        return out
+        return F.filter(F.sequence(F.lit(0), F.size(words) - 1), here)
 
-    return F.filter(starts, here)
+    return places
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -151,15 +158,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(F.concat(F.lit(" "), F.lower("line"), F.lit(" ")).rlike(f" ({'|'.join(keywords)}) "), F.translate("line", _UPPER, _LOWER)).alias("line"),
     )
     padded = F.concat(F.lit(" "), "line", F.lit(" "))
-    words = F.split("line", " ")
     phrases = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.when(F.contains(padded, F.lit(f" {phrase} ")), phrase_places(words, phrase)).alias("at"))
+        F.struct(F.lit(label).alias("label"), F.when(F.contains(padded, F.lit(f" {phrase} ")), bound(F.split("line", " "), phrase_places(phrase))).alias("at"))
         for phrase, label in PHRASES.items()
     ])
     found = counted.select(
         "doc_id", "n_words",
         F.when(F.col("line").isNotNull(), F.filter(phrases, lambda p: p["at"].isNotNull())).alias("base"),
-        F.when(F.col("line").isNotNull(), detections(padded)).alias("found"),
+        F.when(F.col("line").isNotNull(), bound(padded, detections)).alias("found"),
     )
     kept = found.select("doc_id", "n_words", "base", F.flatten("base.at").alias("at"), not_contained(F.col("found")).alias("found"))
     none = F.array().cast("array<string>")
