@@ -128,7 +128,9 @@ def warehouse_database(source_dir: str) -> str:
     import hashlib
     import os
 
-    return "hiring_dw_" + hashlib.sha1(os.path.abspath(source_dir.rstrip("/")).encode()).hexdigest()[:10]
+    source = source_dir.rstrip("/")
+    source = source if "://" in source else os.path.abspath(source)
+    return "hiring_dw_" + hashlib.sha1(source.encode()).hexdigest()[:10]
 
 
 def _warehouse_location(spark: SparkSession, source_dir: str) -> str:

@@ -27,11 +27,25 @@ def output_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def _file_system(spark: SparkSession, path):
+    """The Hadoop path and the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path; one that has a scheme does not depend on the working directory."""
+    if "://" in path:
+        return path
+    hpath, fs = _file_system(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def mart_root(spark: SparkSession, source_dir: str) -> str:
     """Output root for the tables built from one source folder."""
     source = source_dir.rstrip("/")
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source)) or "source"
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(qualified(spark, source).encode("utf-8")).hexdigest()[:10]
     return f"{output_base(spark)}/hiring_mart/{name}-{digest}"
 
 
@@ -70,9 +84,7 @@ def publish(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFra
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (any Hadoop-compatible store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -132,6 +144,11 @@ class CommittedTable:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads, naming one input batch."""
-    files = sorted(df.inputFiles())
+    """A digest of the files a DataFrame reads: their names, lengths and times of change."""
+    files = []
+    for name in sorted(df.inputFiles()):
+        # Names come as encoded URIs, which a path made from a plain string would encode again.
+        hpath, fs = _file_system(df.sparkSession, df.sparkSession.sparkContext._jvm.java.net.URI(name))
+        status = fs.getFileStatus(hpath)
+        files.append(f"{name} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
