@@ -1,17 +1,19 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 The join partitions similar documents into groups, keeps each group's union of
-shingles as a matrix of (shingle, group) cells, bounds how much a document can
+tokens as a matrix of (token, group) cells, bounds how much a document must
 share with a group by counting its cells there, and compares documents only in
 groups that reach the bound. Every link is checked on the whole shingle sets.
 
-Documents with equal sets are joined first and take part once. Longer
-documents enter the matrix with the ``SKETCH`` smallest shingle hashes, a random
-sample of the set; what two samples share is bounded from below with seven
-standard deviations to spare, a chance of about one in 10**11 to miss a link.
-Shorter ones enter whole.
+A token stands for ``ROWS`` shingles at once: those that come first in ``ROWS``
+random orders of the set. Sets with the similarity ``s`` agree on a token with the
+chance ``s ** ROWS``, so a passage that thousands of documents share brings few
+of them together, while just-similar documents share fewer than ``SHARED`` of
+their ``TOKENS`` tokens in less than one of 10**9 cases. The same holds for
+``AGREED`` of all first shingles, which are compared before any text is read.
 
-Null and empty texts link with nothing. An empty table gives an empty result.
+Documents with equal sets are joined first and take part once. Null and empty
+texts link with nothing. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,55 +21,84 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiring_mart.llm.graph import connected_components
-from hiring_mart.llm.words import shingle_sets
+from hiring_mart.llm.words import mix, shingle_sets
 from hiring_mart.llm.work import id_and_text, read_documents, stored
 
 PERCENT = 75
-SKETCH = 128
+TOKENS = 48
+ROWS = 3
+SHARED = 2
+#: Tokens that a document shares with the leader of its group, at least; a third of what just-similar ones share on average.
+LED = 7
+#: First shingles in which similar sets agree, at least, of ``TOKENS * ROWS``.
+AGREED = 74
 BROADCAST_IDS = 1_000_000
+BROADCAST_FIRSTS = 200_000
+_ORDERS = np.random.default_rng(75).integers(0, 2**31, (TOKENS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_BLOCK = 4096
+
+
+def set_tokens(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The tokens of a set of shingle hashes and one byte of each first shingle; none for an empty set."""
+    if len(shingles) == 0:
+        return np.zeros(0, dtype=np.int64), b""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    blocks = [(_ORDERS * short[at : at + _BLOCK]).min(axis=1) for at in range(0, len(short), _BLOCK)]
+    firsts = np.min(blocks, axis=0).reshape(TOKENS, ROWS).astype(np.uint64)
+    tokens = np.arange(TOKENS, dtype=np.uint64)
+    for row in firsts.T:
+        tokens = mix((tokens << np.uint64(1)) ^ row)
+    return tokens.view(np.int64), mix(firsts).astype(np.uint8).tobytes()
 
 
 def shingled(docs: DataFrame) -> DataFrame:
-    """Per document the size of its shingle set, a digest of the set, and the shingles it enters the matrix with."""
+    """Per document the size of its shingle set, a digest of the set, its tokens and the bytes of its first shingles."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets([t.encode() for t in batch.column("text").to_pylist()])
+            tokens = [set_tokens(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([s[:SKETCH].view("int64") for s in sets], pa.list_(pa.int64())),
+                    pa.array([t for t, _ in tokens], pa.list_(pa.int64())),
+                    pa.array([f for _, f in tokens], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "digest", "sketch"],
+                names=["doc_id", "n_shingles", "digest", "tokens", "firsts"],
             )
 
-    return id_and_text(docs).mapInArrow(shingle, "doc_id long, n_shingles long, digest binary, sketch array<long>")
+    return id_and_text(docs).mapInArrow(
+        shingle, "doc_id long, n_shingles long, digest binary, tokens array<long>, firsts binary"
+    )
 
 
-def sampled_overlap(share: F.Column, size: F.Column) -> F.Column:
-    """How many of the ``SKETCH`` smallest hashes of ``size`` shingles lie within a ``share`` of them, but for seven standard deviations."""
-    left_out = F.greatest(F.lit(0.0), 1 - SKETCH / size)
-    return F.floor(SKETCH * share - 7 * F.sqrt(SKETCH * share * (1 - share) * left_out))
+def sizes_allow(n: str, least: str, most: str) -> F.Column:
+    """Whether a set of ``n`` shingles can be similar enough to one of ``least`` to ``most`` shingles."""
+    return (F.col(n) * 100 >= F.col(least) * PERCENT) & (F.col(most) * 100 >= F.col(n) * PERCENT)
 
 
-def required_overlap(n: str = "n") -> F.Column:
-    """How many matrix shingles a document of ``n`` shingles shares with any similar one, at least."""
-    whole, largest = F.ceil(F.col(n) * PERCENT / 100), F.col(n) * 100 / PERCENT
-    return F.when(largest <= SKETCH, whole).otherwise(F.least(whole, sampled_overlap(F.lit(PERCENT / 100), largest)))
+def agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets agree in enough first shingles to be similar."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
+    firsts = sets.select("doc_id", "firsts").join(ids, "doc_id", "left_semi")
+    side = F.broadcast(firsts) if ids.count() <= BROADCAST_FIRSTS else firsts
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(len(batch), -1) for c in ("x", "y"))
+            yield batch.loc[(x == y).sum(axis=1) >= AGREED, ["a", "b"]]
 
-def required_of_pair(n: str, m: str) -> F.Column:
-    """The same for two documents of ``n`` and ``m`` shingles: similar sets share a fixed part of their summed sizes."""
-    shared, larger = (F.col(n) + F.col(m)) * PERCENT / (100 + PERCENT), F.greatest(n, m)
-    return F.when(larger <= SKETCH, F.ceil(shared)).otherwise(sampled_overlap(shared / larger, larger))
+    with_a = pairs.join(side.toDF("a", "x"), "a")
+    return with_a.join(side.toDF("b", "y"), "b").mapInPandas(compare, "a long, b long")
 
 
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -79,14 +110,14 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at : at + 500]
-                texts = {t: t.encode() for t in pd.concat([rows["a_text"], rows["b_text"]])}
-                sets = dict(zip(texts, map(set, map(lambda s: s.tolist(), shingle_sets(list(texts.values())))), strict=True))
+            for at in range(0, len(batch), 4000):
+                rows = batch.iloc[at : at + 4000]
+                texts = pd.unique(pd.concat([rows["a_text"], rows["b_text"]]))
+                sets = dict(zip(texts, shingle_sets([t.encode() for t in texts]), strict=True))
                 keep = []
-                for x, y in zip(rows["a_text"], rows["b_text"], strict=True):
-                    both = len(sets[x] & sets[y])
-                    keep.append(both > 0 and 100 * both >= PERCENT * (len(sets[x]) + len(sets[y]) - both))
+                for x, y in zip(rows["a_text"].map(sets.get), rows["b_text"].map(sets.get), strict=True):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(both > 0 and 100 * both >= PERCENT * (len(x) + len(y) - both))
                 yield rows.loc[keep, ["a", "b"]]
 
     with_a = pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
@@ -103,57 +134,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = filled.join(classes, F.col("doc_id") == F.col("first_id"), "left_semi")
-    cells = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("sketch").alias("shingle"))
-    shared = cells.groupBy("shingle").agg(F.count("*").alias("df"), F.min("id").alias("leader")).where("df > 1")
-    cells = stored(cells.join(shared, "shingle").select("shingle", "id", "n", "leader"), "cells")
+    cells = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
+    shared = cells.groupBy("token").agg(F.count("*").alias("df"), F.min("id").alias("leader")).where("df > 1")
+    cells = stored(cells.join(shared, "token").select("token", "id", "n", "leader"), "cells")
 
-    # Groups: documents similar to one that leads most of their shingles.
+    # Groups: documents similar to one that leads many of their tokens.
     led = (
         cells.where("id <> leader")
         .groupBy(F.col("id").alias("b"), F.col("leader").alias("a"))
-        .agg(F.count("*").alias("cells"), F.first("n").alias("n"))
-        .where(F.col("cells") * 3 >= required_overlap())
+        .agg(F.count("*").alias("cells"))
+        .where(F.col("cells") >= LED)
         .select("a", "b")
     )
     links = linked(stored(led, "pairs"), docs)
     groups = stored(connected_components(links), "groups")
-    cells = cells.drop("leader").join(groups, "id", "left").select(
-        "shingle", "id", "n", F.coalesce("component", "id").alias("group")
+    cells = stored(
+        cells.join(groups, "id", "left").select("token", "id", "n", F.coalesce("component", "id").alias("group")), "cells"
     )
 
-    # The matrix, without the columns that only one group has.
-    matrix = cells.select("shingle", "group").distinct()
-    columns = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
-    cells = stored(cells.join(columns, "shingle"), "cells")
-    matrix = stored(
-        cells.groupBy("shingle", F.col("group").alias("other")).agg(F.min("n").alias("least_n"), F.max("n").alias("most_n")), "matrix"
-    )
-    # A document needs so many common shingles that some are outside its most frequent
-    # ones. Those outside are counted in each group; the others can all be there.
-    frequent_first = Window.partitionBy("id").orderBy(F.desc("groups"), "shingle")
-    telling = cells.withColumn("_rank", F.row_number().over(frequent_first)).where(F.col("_rank") >= required_overlap())
-    counted = (
-        telling.join(matrix, "shingle")
-        .where("group <> other")
+    # The matrix: each group's union of tokens, with the sizes of the sets behind every cell.
+    matrix = cells.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
+    opened = (
+        cells.join(matrix, "token")
+        .where((F.col("group") < F.col("other")) & sizes_allow("n", "least_n", "most_n"))
         .groupBy("id", "other")
-        .agg(F.count("*").alias("cells"), F.first("n").alias("n"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"))
-    )
-    needed = F.when(F.col("least_n") == F.col("most_n"), required_of_pair("n", "least_n")).otherwise(required_overlap())
-    opened = counted.where(F.col("cells") + required_overlap() - 1 >= needed).select("id", "other", "n")
-    member = cells.select(
-        F.col("group").alias("other"), F.col("id").alias("member"), F.col("n").alias("member_n"), "shingle"
+        .agg(F.count("*").alias("cells"))
+        .where(F.col("cells") >= SHARED)
+        .select("id", "other")
     )
+    member = cells.select(F.col("group").alias("other"), F.col("id").alias("member"), F.col("n").alias("member_n"), "token")
     candidates = (
-        opened.join(cells.select("id", "shingle"), "id")
-        .join(member, ["other", "shingle"])
-        .where((F.col("n") * 100 >= F.col("member_n") * PERCENT) & (F.col("member_n") * 100 >= F.col("n") * PERCENT))
+        opened.join(cells.select("id", "n", "token"), "id")
+        .join(member, ["other", "token"])
+        .where(sizes_allow("n", "member_n", "member_n"))
         .groupBy("id", "member")
-        .agg(F.count("*").alias("overlap"), F.first("n").alias("n"), F.first("member_n").alias("member_n"))
-        .where(F.col("overlap") >= required_of_pair("n", "member_n"))
-        .select(F.least("id", "member").alias("a"), F.greatest("id", "member").alias("b"))
-        .distinct()
+        .agg(F.count("*").alias("cells"))
+        .where(F.col("cells") >= SHARED)
+        .select(F.col("id").alias("a"), F.col("member").alias("b"))
     )
-    more = linked(stored(candidates, "pairs"), docs)
+    more = linked(stored(agreeing(stored(candidates, "candidates"), sets), "pairs"), docs)
     components = connected_components(links.union(more))
     return (
         sets.select("doc_id", "n_shingles", "digest")
