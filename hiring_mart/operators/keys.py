@@ -36,19 +36,12 @@ def key_partitions(df: DataFrame, requested: int | None = None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-# Largest table numbered in one sorted partition. Up to this many rows one
-# task sorts them in bounded time and memory; larger tables take the
-# distributed path. The row count is checked before choosing.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def with_sequential_key(
     df: DataFrame,
     order_cols,
     key: str = "key",
     start: Column | int = 1,
     num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """``df`` plus ``key`` = ``start`` + 0-based rank in the order of ``order_cols``.
 
@@ -57,42 +50,6 @@ def with_sequential_key(
     reproducible. The key is an int, as the warehouse declares; a table past
     2^31 rows fails the cast instead of wrapping around.
 
-    The rows are counted first. A table of at most ``single_task_rows`` rows
-    is sorted in one partition and numbered in order, and the small result is
-    kept (a lost block is recomputed to the same keys when the order is
-    total). Larger tables are numbered by :func:`distributed_sequential_key`,
-    which checkpoints the ranked rows before offsets are taken.
-    """
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    # The input is computed once: the count, the range sample and the sort all
-    # read this copy. Keys do not depend on it surviving (see below).
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    if rows > single_task_rows:
-        keyed = distributed_sequential_key(cached, order_cols, key, start_col, num_partitions)
-        cached.unpersist()
-        return keyed
-    order = _order(order_cols)
-    keyed = (
-        cached.repartition(1)
-        .sortWithinPartitions(*order)
-        .withColumn(key, (start_col + F.monotonically_increasing_id()).cast("int"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    keyed.count()
-    cached.unpersist()
-    return keyed
-
-
-def distributed_sequential_key(
-    df: DataFrame,
-    order_cols,
-    key: str = "key",
-    start: Column | int = 1,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Sequential keys for a table of any size, assigned by all partitions in parallel.
-
     Rows are range-partitioned on the order columns and sorted inside each
     partition; the ranked rows are checkpointed reliably, because range bounds
     are sampled and two evaluations could split differently. Each partition's
@@ -100,12 +57,13 @@ def distributed_sequential_key(
     it; that table has one row per partition, so its broadcast is bounded by
     the partition count.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     order = _order(order_cols)
     n = key_partitions(df, num_partitions)
+    # The range sample and the sort read one computed copy of the input.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = (
-        df.repartitionByRange(n, *order)
+        cached.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
@@ -114,6 +72,7 @@ def distributed_sequential_key(
         )
         .checkpoint(eager=True)
     )
+    cached.unpersist()
     counts = ranked.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
@@ -144,42 +103,31 @@ def rank_within_groups(
     order_cols,
     rank: str = "rank",
     num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """``df`` plus a 1-based ``rank`` numbering each group's rows in the order of ``order_cols``.
 
-    Up to ``single_task_rows`` rows in all, a window per group does it. Beyond
-    that, the same range-partition-and-offsets scheme as
-    :func:`distributed_sequential_key` is used, so a hot group is split across
+    The same range-partition-and-offsets scheme as :func:`with_sequential_key`
+    is used, so a hot group is split across
     many tasks instead of one window task. Its offsets table has one row per
     (partition, group present in it): each group's row count in earlier
     partitions and its first position in this one.
     """
-    # Computed once for the size check, the range sample and the sort.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= single_task_rows:
-        window = Window.partitionBy(*group_cols).orderBy(*_order(order_cols))
-        return cached.withColumn(rank, F.row_number().over(window).cast("long"))
-    ranked = _distributed_group_rank(cached, group_cols, order_cols, rank, num_partitions)
-    cached.unpersist()
-    return ranked
-
-
-def _distributed_group_rank(df: DataFrame, group_cols, order_cols, rank: str, num_partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     groups = [F.col(c) if isinstance(c, str) else c for c in group_cols]
     gnames = [f"__g{i}" for i in range(len(groups))]
     order = _order([*gnames, *order_cols])
     n = key_partitions(df, num_partitions)
+    # The range sample and the sort read one computed copy of the input.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = (
-        df.withColumns(dict(zip(gnames, groups)))
+        cached.withColumns(dict(zip(gnames, groups)))
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    cached.unpersist()
     counts = ranked.groupBy(_PART, *gnames).agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))
     before = Window.partitionBy(*gnames).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -194,9 +142,7 @@ def _distributed_group_rank(df: DataFrame, group_cols, order_cols, rank: str, nu
     )
 
 
-def lower_median(
-    df: DataFrame, group_cols: list[str], value_col: str, alias: str, single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def lower_median(df: DataFrame, group_cols: list[str], value_col: str, alias: str) -> DataFrame:
     """Exact lower median of ``value_col`` per group (the middle value, or the lower of two).
 
     Ranks values within groups with :func:`rank_within_groups` and keeps the
@@ -211,7 +157,7 @@ def lower_median(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__size"))
-    ranked = rank_within_groups(values, group_cols, ["__v"], rank="__rank", single_task_rows=single_task_rows)
+    ranked = rank_within_groups(values, group_cols, ["__v"], rank="__rank")
     cond = [ranked[c].eqNullSafe(sizes[c]) for c in group_cols]
     picked = ranked.join(sizes, cond).where(F.col("__rank") == F.floor((F.col("__size") + 1) / 2))
     result = picked.select(*[ranked[c] for c in group_cols], F.col("__v").alias(alias))
@@ -227,13 +173,11 @@ def running_totals(
     order_cols: list[str],
     values: dict[str, Column],
     num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """``df`` plus, for each ``alias: value`` pair, the running sum of the value within the group.
 
     Sums are inclusive of the current row, in the order of ``order_cols``.
-    Up to ``single_task_rows`` rows, a window per group does it. Beyond that,
-    rows are range-partitioned on (group, order) and checkpointed; each
+    Rows are range-partitioned on (group, order) and checkpointed; each
     partition sums its share of a group locally, and adds the group's totals
     from earlier partitions (a table with one row per partition and group
     present in it), so a group holding most of the rows is summed by many
@@ -241,12 +185,7 @@ def running_totals(
     """
     cached = df.withColumns({f"__val_{a}": v for a, v in values.items()}).persist(StorageLevel.MEMORY_AND_DISK)
     order = _order([*group_cols, *order_cols])
-    if cached.count() <= single_task_rows:
-        window = Window.partitionBy(*group_cols).orderBy(*_order(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
-        out = cached.withColumns({a: F.sum(f"__val_{a}").over(window) for a in values})
-        return out.drop(*[f"__val_{a}" for a in values])
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     n = key_partitions(df, num_partitions)
     ranked = (
         cached.repartitionByRange(n, *order)

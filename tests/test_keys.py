@@ -1,4 +1,4 @@
-"""Sequential keys, group ranks and medians agree with brute force, on both key paths."""
+"""Sequential keys, group ranks and medians agree with brute force."""
 
 import random
 
@@ -12,33 +12,30 @@ from hiring_mart.operators.keys import extend_keys, lower_median, rank_within_gr
 NAMES = [None, "", " z", "B", "a", "É", "Ёлка", "a b", "ab", "aB"]
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6])
 @pytest.mark.parametrize("partitions", [1, 3, 64])
-def test_keys_equal_global_row_number(spark, single_task_rows, partitions):
+def test_keys_equal_global_row_number(spark, partitions):
     rng = random.Random(partitions)
     rows = [(rng.choice(NAMES), rng.randint(-3, 3), i) for i in range(300)]
     df = spark.createDataFrame(rows, "name string, n int, i int").repartition(partitions)
     order = ["name", "n", "i"]
-    keyed = with_sequential_key(df, order, single_task_rows=single_task_rows, num_partitions=partitions)
+    keyed = with_sequential_key(df, order, num_partitions=partitions)
     expected = df.withColumn(
         "key", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order]))
     )
     assert {r.i: r.key for r in keyed.collect()} == {r.i: r.key for r in expected.collect()}
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6])
-def test_code_point_order_and_start(spark, single_task_rows):
+def test_code_point_order_and_start(spark):
     df = spark.createDataFrame([(n,) for n in NAMES[:6]], "name string")
-    keyed = with_sequential_key(df, ["name"], start=11, single_task_rows=single_task_rows)
+    keyed = with_sequential_key(df, ["name"], start=11)
     got = [r.name for r in keyed.orderBy("key").collect()]
     assert got == [None, "", " z", "B", "a", "É"]
     assert sorted(r.key for r in keyed.collect()) == list(range(11, 17))
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6])
-def test_empty_input(spark, single_task_rows):
+def test_empty_input(spark):
     df = spark.createDataFrame([], "name string")
-    assert with_sequential_key(df, ["name"], single_task_rows=single_task_rows).count() == 0
+    assert with_sequential_key(df, ["name"]).count() == 0
 
 
 def test_extend_keys_continues_after_max(spark):
@@ -48,15 +45,14 @@ def test_extend_keys_continues_after_max(spark):
     assert out == {"b": 8, "d": 9}
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6])
-def test_rank_within_groups_and_lower_median(spark, single_task_rows):
+def test_rank_within_groups_and_lower_median(spark):
     rng = random.Random(3)
     # One hot group with most rows, a null group and small groups.
     groups = ["hot"] * 500 + [None] * 40 + [f"g{i}" for i in range(60)]
     rows = [(g, rng.randint(-50, 50) if rng.random() > 0.05 else None) for g in groups]
     df = spark.createDataFrame(rows, "g string, v int").repartition(7)
     ranked = rank_within_groups(
-        df.where(F.col("v").isNotNull()), ["g"], ["v"], num_partitions=5, single_task_rows=single_task_rows
+        df.where(F.col("v").isNotNull()), ["g"], ["v"], num_partitions=5
     ).collect()
     by_group = {}
     for r in ranked:
@@ -65,15 +61,14 @@ def test_rank_within_groups_and_lower_median(spark, single_task_rows):
         items.sort()
         assert [k for k, _ in items] == list(range(1, len(items) + 1))
         assert [v for _, v in items] == sorted(v for _, v in items)
-    medians = {r.g: r.m for r in lower_median(df, ["g"], "v", "m", single_task_rows=single_task_rows).collect()}
+    medians = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
     for g in set(groups):
         values = sorted(v for gg, v in rows if gg == g and v is not None)
         if values:
             assert medians[g] == values[(len(values) - 1) // 2]
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6])
-def test_running_totals_match_brute_force(spark, single_task_rows):
+def test_running_totals_match_brute_force(spark):
     from hiring_mart.operators.keys import running_totals
 
     rng = random.Random(9)
@@ -81,7 +76,7 @@ def test_running_totals_match_brute_force(spark, single_task_rows):
     rows = [("big", i, rng.randint(-2, 3)) for i in range(400)] + [(f"f{i % 7}", i, rng.randint(-2, 3)) for i in range(90)]
     df = spark.createDataFrame(rows, "file string, line int, delta int").repartition(5)
     out = running_totals(
-        df, ["file"], ["line"], {"total": F.col("delta"), "ones": F.lit(1)}, num_partitions=6, single_task_rows=single_task_rows
+        df, ["file"], ["line"], {"total": F.col("delta"), "ones": F.lit(1)}, num_partitions=6
     ).collect()
     expected = {}
     for f in {r[0] for r in rows}:
@@ -90,3 +85,11 @@ def test_running_totals_match_brute_force(spark, single_task_rows):
             acc += delta
             expected[(f, line)] = (acc, n + 1)
     assert {(r.file, r.line): (r.total, r.ones) for r in out} == expected
+
+
+def test_keys_follow_a_replaced_input(spark, tmp_path):
+    path = str(tmp_path / "names")
+    for names in (["a", "b"], ["x", "y", "z"]):
+        spark.createDataFrame([(n,) for n in names], "name string").write.mode("overwrite").parquet(path)
+        rows = with_sequential_key(spark.read.parquet(path), ["name"]).collect()
+        assert sorted((r.key, r.name) for r in rows) == list(enumerate(names, 1))
