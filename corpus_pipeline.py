@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from hiring_mart.llm.decontamination import contaminated
 from hiring_mart.llm.packing import pack_documents
-from hiring_mart.llm.repeated_passages import without_repeats
+from hiring_mart.llm.repeated_passages import without_repeated_words
 from hiring_mart.llm.similarity_join import near_duplicates
 from hiring_mart.llm.toxicity import is_toxic, score_documents, train
 from hiring_mart.llm.work import read_documents, stored
 from hiring_mart.sources.tables import table_path
 
+#: A passage of so many words that occurs twice is cut out.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold of their language; all of them if nothing is labelled."""
@@ -35,10 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without repeated passages. Documents that consist of nothing else go."""
-    kept = without_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_kept"))
+    """Texts without passages of over 50 words that repeat. Documents that consist of nothing else go."""
+    kept = without_repeated_words(docs, PASSAGE_WORDS).withColumnRenamed("kept", "_kept")
     text = F.coalesce("_kept", "text")
-    joined = docs.join(kept, "doc_id", "left").where("_kept is null or trim(_kept) <> ''")
+    joined = docs.join(kept, "doc_id", "left").where(F.col("_kept").isNull() | F.col("_kept").rlike(r"\S"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.char_length(text)).cast("long")

@@ -10,6 +10,9 @@ are contexts with the same anchor that differ somewhere, as at the edges of a
 repeated passage. Their suffixes from the anchor on are put in order by
 deep-shallow sorting, and neighbours show how far each repeats.
 
+Runs of words are searched for in the same way: each word becomes a code of
+``CODE`` bytes, so that words in a row are bytes in a row.
+
 Null and empty texts stay empty. Matches never cross documents. An empty table
 gives an empty result. Keys must be unique.
 """
@@ -27,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiring_mart.llm.suffix_sort import common_prefix, deep_shallow_order
-from hiring_mart.llm.words import batches, mix, powers, prefix_hashes, span_hashes
+from hiring_mart.llm.words import batches, hashed_words, mix, powers, prefix_hashes, span_hashes, word_edges
 from hiring_mart.llm.work import id_and_text, read_documents, stored
 
 LENGTH = 400
 GRAM = 64
+#: Bytes of 7 bits that stand for a word; two words share a code with a chance of 1 in 2**49.
+CODE = 7
 GROUP_CONTEXTS = 50_000
 BROADCAST_IDS = 1_000_000
 _PLACE_BITS = np.uint64(27)
@@ -133,10 +138,10 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _anchor_rows(docs: DataFrame) -> DataFrame:
+def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def find(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_:
-            found = anchors([t.encode() for t in batch.column("text").to_pylist()])
+            found = anchors([t.encode() for t in batch.column("text").to_pylist()], length)
             if found:
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
@@ -149,13 +154,13 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, _ANCHORS)
 
 
-def _context_bytes(contexts: DataFrame, texts: DataFrame) -> DataFrame:
+def _context_bytes(contexts: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Adds the bytes of each context, taken from the one place that stands for it."""
 
     def cut(batches_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches_:
             parts = [
-                (p["gram"], p["context"], p["lead"], text[p["lo"] : p["lo"] + p["windows"] - 1 + LENGTH])
+                (p["gram"], p["context"], p["lead"], text[p["lo"] : p["lo"] + p["windows"] - 1 + length])
                 for text, places in zip(map(str.encode, rows["text"]), rows["places"], strict=True)
                 for p in places
             ]
@@ -166,11 +171,11 @@ def _context_bytes(contexts: DataFrame, texts: DataFrame) -> DataFrame:
     return by_text.join(texts, "doc_id").mapInPandas(cut, "gram long, context long, lead int, bytes binary")
 
 
-def _sorted_groups(contexts: DataFrame) -> DataFrame:
+def _sorted_groups(contexts: DataFrame, length: int) -> DataFrame:
     """Repeated windows of contexts that share an anchor, a group at a time."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_windows(rows["bytes"].tolist(), rows["lead"].tolist())
+        found = repeated_windows(rows["bytes"].tolist(), rows["lead"].tolist(), length)
         out = [(g, c, a, b) for g, c, r in zip(rows["gram"], rows["context"], found, strict=True) for a, b in r]
         return pd.DataFrame(out, columns=["gram", "context", "first", "last"])
 
@@ -184,13 +189,13 @@ def _sorted_groups(contexts: DataFrame) -> DataFrame:
     )
 
 
-def _counted_windows(contexts: DataFrame) -> DataFrame:
+def _counted_windows(contexts: DataFrame, length: int) -> DataFrame:
     """The same for anchors with more contexts than one task should hold: windows are counted one by one."""
 
     def explode(batches_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches_:
             for row in rows.itertuples():
-                windows = [hashlib.blake2b(row.bytes[i : i + LENGTH], digest_size=16).digest() for i in range(len(row.bytes) - LENGTH + 1)]
+                windows = [hashlib.blake2b(row.bytes[i : i + length], digest_size=16).digest() for i in range(len(row.bytes) - length + 1)]
                 yield pd.DataFrame({"gram": row.gram, "context": row.context, "first": range(len(windows)), "window": windows})
 
     windows = contexts.mapInPandas(explode, "gram long, context long, first long, window binary")
@@ -198,8 +203,8 @@ def _counted_windows(contexts: DataFrame) -> DataFrame:
     return windows.join(repeated, "window").select("gram", "context", "first", F.col("first").alias("last"))
 
 
-def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and the kept text where bytes were removed.
+def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS, length: int = LENGTH) -> DataFrame:
+    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and kept text and removed spans where bytes were removed.
 
     ``kept`` is null for documents that stay as they are; where a cut parts a
     character, it lacks what is left of the character. ``docs`` is read three
@@ -211,11 +216,11 @@ def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Da
         "whole",
     )
     # Equal texts: all are repeats as a whole, and one of them stands for all in the search.
-    same = whole.where(F.col("n_bytes") >= LENGTH).groupBy("sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("texts"))
+    same = whole.where(F.col("n_bytes") >= length).groupBy("sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("texts"))
     copies = whole.join(same.where("texts > 1"), "sha256").select("doc_id", "first_id")
     copies = stored(copies, "copies")
     later = copies.where("doc_id <> first_id").select("doc_id")
-    places = stored(_anchor_rows(docs), "anchors").join(later, "doc_id", "left_anti")
+    places = stored(_anchor_rows(docs, length), "anchors").join(later, "doc_id", "left_anti")
     frequent = places.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1").select("gram")
     places = stored(places.join(frequent, "gram"), "places")
 
@@ -229,14 +234,14 @@ def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Da
     side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     texts = stored(docs.join(side, "doc_id"), "texts")
     few, many = open_.where(F.col("contexts") <= group_contexts), open_.where(F.col("contexts") > group_contexts)
-    partial = _sorted_groups(_context_bytes(few, texts))
+    partial = _sorted_groups(_context_bytes(few, texts, length), length)
     if many.take(1):
-        partial = partial.union(_counted_windows(_context_bytes(many, texts)))
+        partial = partial.union(_counted_windows(_context_bytes(many, texts, length), length))
     whole_context = contexts.where("copies > 1").select(
         "gram", "context", F.lit(0).cast("long").alias("first"), (F.col("one.windows") - 1).cast("long").alias("last")
     )
     ranges = places.join(whole_context.union(partial), ["gram", "context"]).select(
-        "doc_id", F.struct((F.col("lo") + F.col("first")).alias("start"), (F.col("lo") + F.col("last") + LENGTH).alias("end")).alias("range")
+        "doc_id", F.struct((F.col("lo") + F.col("first")).alias("start"), (F.col("lo") + F.col("last") + length).alias("end")).alias("range")
     )
     by_text = ranges.groupBy("doc_id").agg(F.collect_set("range").alias("ranges"))
 
@@ -247,11 +252,11 @@ def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Da
                 gone = merged([(r["start"], r["end"]) for r in ranges_])
                 ends = [0, *(e for _, e in gone)]
                 kept = b"".join(text[a:b] for a, b in zip(ends, [*(s for s, _ in gone), len(text)], strict=True))
-                out.append((doc_id, len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-            yield pd.DataFrame(out, columns=["doc_id", "n_removed", "n_spans", "kept_sha256", "kept"])
+                out.append((doc_id, len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"), gone))
+            yield pd.DataFrame(out, columns=["doc_id", "n_removed", "n_spans", "kept_sha256", "kept", "spans"])
 
     cut = texts.join(by_text, "doc_id").mapInPandas(
-        remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string, kept string"
+        remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string, kept string, spans array<struct<start: long, end: long>>"
     )
     is_copy = F.col("copy_of").isNotNull()
     return (
@@ -264,10 +269,44 @@ def without_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Da
             F.when(is_copy, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
             F.when(is_copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
             F.when(is_copy, F.lit("")).otherwise(F.col("kept")).alias("kept"),
+            F.when(is_copy, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))).otherwise(F.col("spans")).alias("spans"),
         )
     )
 
 
+def without_repeated_words(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, kept) of each document that loses words: those in a run of ``words`` words that also starts at any other place.
+
+    Words are compared without case, and whatever white space parts them.
+    """
+    docs = id_and_text(docs)
+
+    def code(batches_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shifts = np.uint64(7) * np.arange(CODE, dtype=np.uint64)
+        for rows in batches_:
+            hashes, at = hashed_words([t.encode() for t in rows["text"]])
+            codes = ((hashes[:, None] >> shifts) & np.uint64(127)).astype(np.uint8).tobytes().decode("ascii")
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "text": [codes[CODE * a : CODE * b] for a, b in zip(at, at[1:])]})
+
+    def cut(batches_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches_:
+            out = []
+            for text, spans in zip(map(str.encode, rows["text"]), rows["spans"], strict=True):
+                starts, ends = word_edges(np.frombuffer(text, dtype=np.uint8))
+                parts, at = [], 0
+                for span in spans:
+                    # Codes next to a repeated run may agree in some bytes; only whole words go.
+                    first, last = -(-span["start"] // CODE), span["end"] // CODE - 1
+                    parts.append(text[at : starts[first]])
+                    at = ends[last]
+                out.append(b"".join([*parts, text[at:]]).decode())
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "kept": out})
+
+    coded = stored(docs.mapInPandas(code, "doc_id long, text string"), "coded")
+    spans = without_repeats(coded, length=CODE * words).where("n_removed > 0").select("doc_id", "spans")
+    return docs.join(spans, "doc_id").mapInPandas(cut, "doc_id long, kept string")
+
+
 def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """What stays of each document once repeated passages are gone."""
-    return without_repeats(read_documents(spark, source_dir)).drop("kept")
+    return without_repeats(read_documents(spark, source_dir)).drop("kept", "spans")

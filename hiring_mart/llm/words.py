@@ -60,15 +60,20 @@ def batches(texts: list[bytes]):
         yield first, len(texts)
 
 
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the bytes starts and ends."""
+    visible = np.concatenate([[False], ~_BLANK[data], [False]])
+    edges = np.flatnonzero(visible[1:] != visible[:-1])
+    return edges[0::2], edges[1::2]
+
+
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts in a row, and where each text's begin (one entry more than texts)."""
     hashes, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
     for first, end in batches(texts):
         some = texts[first:end]
         data = np.frombuffer(b" ".join(some).lower() + b" ", dtype=np.uint8)
-        visible = np.concatenate([[False], ~_BLANK[data]])
-        edges = np.flatnonzero(visible[1:] != visible[:-1])
-        starts, ends = edges[0::2], edges[1::2]
+        starts, ends = word_edges(data)
         hashes.append(span_hashes(prefix_hashes(data), starts, ends))
         limits = np.cumsum([len(x) + 1 for x in some])
         counts.append(np.diff(np.searchsorted(starts, limits), prepend=0))

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import cut_repeated_passages
 from hiring_mart.llm.decontamination import contaminated
 from hiring_mart.llm.license_scan import scan_licenses
 from hiring_mart.llm.packing import pack_documents, plan_sequences
@@ -92,6 +93,24 @@ def test_repeated_passages(docs, nothing, group_contexts):
     assert without_repeats(nothing).count() == 0
 
 
+def test_pipeline_cuts_repeated_runs_of_51_words(spark, nothing):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(1, 6)))
+    run, short = [word() for _ in range(51)], [word() for _ in range(50)]
+    rows = [(n, [word() for _ in range(30)] + shared + [word() for _ in range(40)]) for n, shared in enumerate([run, run, short, short])]
+    rows += [(4, run), (5, ["la"] * 52), (6, ["lo"] * 51), (7, [])]
+    seen = Counter(tuple(w[k : k + 51]) for _, w in rows for k in range(len(w) - 50))
+    expected = {}
+    for n, words in rows:
+        gone = {j for k in range(len(words) - 50) if seen[tuple(words[k : k + 51])] > 1 for j in range(k, k + 51)}
+        if len(gone) < len(words) or not words:
+            expected[n] = [w for j, w in enumerate(words) if j not in gone]
+    table = spark.createDataFrame([(n, (" \n" if n % 2 else " ").join(w)) for n, w in rows], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"].split() for r in cut_repeated_passages(spark, table, "").collect()} == expected
+    assert len(expected[0]) == 70 and len(expected[2]) == 120 and 4 not in expected
+    assert cut_repeated_passages(spark, nothing, "").count() == 0
+
+
 def test_deep_shallow_order():
     rng = random.Random(1)
     for shallow in (8, 96):
