@@ -3,9 +3,14 @@
 The tree's symbols are bytes: the most frequent ones each have a symbol, the
 others share one, and one ends a text. A context of up to ``DEPTH`` symbols
 stays in the tree if the symbols after it are distributed otherwise than after
-its longest proper suffix, by a divergence test, and if that suffix is in the tree. Each state's distribution is
-smoothed with that of the next shorter one, and a text is scored by the longest
-context in the tree at every place.
+its longest proper suffix, by a divergence test, and if that suffix is in the
+tree. Each state's distribution is smoothed with that of the next shorter one,
+and a text is scored by the longest context in the tree at every place.
+
+The tree's levels are tables, so it grows with the training texts. A place's
+score depends on its gram alone, the symbol there and ``DEPTH`` before it. Each
+distinct gram is scored once; the most frequent are looked up in memory, the
+others are joined by key.
 
 The word model counts words and text ends in the training texts. Common words,
 at most ``1 / COMMON_SHARE`` of them, are looked up in memory; rare ones are
@@ -15,7 +20,6 @@ joined by key. Null texts count as empty. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,12 +32,14 @@ from hiring_mart.llm.work import id_and_text, read_documents, stored
 
 DEPTH = 6
 SYMBOLS = 64
-#: The least share of all places that a context in the tree has; it bounds the tree's size.
-CONTEXT_SHARE = 5e-6
+#: How often a context in the tree occurs at least, whatever the size of the training texts.
+CONTEXT_COUNT = 10
 #: The least gain, in nats over all places, for which a context stays apart from its suffix.
 DIVERGENCE = 20.0
 SMOOTHING = 20.0
 COMMON_SHARE = 1e-5
+#: Grams that are looked up in memory, at most.
+COMMON_GRAMS = 4_000_000
 FOLDS, HELD_OUT = 7, 2
 _END = SYMBOLS - 1
 _SHARED = SYMBOLS - 2
@@ -52,29 +58,13 @@ def to_symbols(texts: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, n
     return symbols, np.flatnonzero(counts), np.cumsum(sizes + 1) - sizes - 1
 
 
-@dataclass
-class SuffixTree:
-    """The tree's states: where each leads with one more symbol before it, and what follows it, in logarithms.
-
-    ``longer`` has a row per state and a second one for the state as a final
-    answer, which every further symbol leaves as it is.
-    """
-
-    symbol_of: np.ndarray
-    longer: np.ndarray
-    log_probability: np.ndarray
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of each text's probability."""
-        out = [np.zeros(0)]
-        for a, b in batches(texts):
-            symbols, places, starts = to_symbols(texts[a:b], self.symbol_of)
-            state = np.zeros(len(places), dtype=np.int64)
-            for back in range(1, DEPTH + 1):
-                state = self.longer[state, symbols[places - back]]
-            state %= len(self.log_probability)
-            out.append(np.add.reduceat(self.log_probability[state, symbols[places]].astype(np.float64), starts))
-        return np.concatenate(out) / np.log(10)
+def to_grams(texts: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gram at every place of all texts, the latest symbol in the lowest bits; and where texts start."""
+    symbols, places, starts = to_symbols(texts, symbol_of)
+    grams = symbols[places]
+    for back in range(1, DEPTH + 1):
+        grams |= symbols[places - back] << (6 * back)
+    return grams, starts
 
 
 def byte_symbols(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -93,59 +83,78 @@ def byte_symbols(docs: DataFrame) -> tuple[np.ndarray, int]:
     return symbol_of, 256 - len(ranked)
 
 
-def grow_tree(docs: DataFrame) -> SuffixTree:
-    """Learns a tree from all texts of ``docs``."""
-    symbol_of, shared_bytes = byte_symbols(docs)
+def count_grams(docs: DataFrame, symbol_of: np.ndarray) -> DataFrame:
+    """(gram, n, places): how often each gram occurs in training texts, and in all."""
 
     def count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
-            texts = [t.encode() for t in batch["text"]]
-            parts = [np.zeros(0, dtype=np.int64)]
-            for a, b in batches(texts):
-                symbols, places, _ = to_symbols(texts[a:b], symbol_of)
-                code = symbols[places]
-                for back in range(1, DEPTH + 1):
-                    code |= symbols[places - back] << (6 * back)
-                parts.append(code)
-            codes = np.sort(np.concatenate(parts))
-            new = np.flatnonzero(np.diff(codes, prepend=codes[:1] + 1))
-            yield pd.DataFrame({"code": codes[new], "n": np.diff(new, append=len(codes))})
-
-    longest = docs.select("text").mapInPandas(count, "code long, n long")
-    grams = stored(longest.groupBy("code").agg(F.sum("n").alias("n")), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
+            for training, some in batch.groupby("training"):
+                texts = [t.encode() for t in some["text"]]
+                grams = np.sort(np.concatenate([to_grams(texts[a:b], symbol_of)[0] for a, b in batches(texts)]))
+                new = np.flatnonzero(np.diff(grams, prepend=-1))
+                places = np.diff(new, append=len(grams))
+                yield pd.DataFrame({"gram": grams[new], "n": places * int(training), "places": places})
+
+    counted = docs.select("text", "training").mapInPandas(count, "gram long, n long, places long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("places").alias("places"))
+
+
+def grow_tree(grams: DataFrame, root: np.ndarray) -> list[DataFrame]:
+    """The tree's levels from length 1 on: (context, total, next), where next has the count of each symbol seen there."""
+    seen = grams.where("n > 0")
+    shorter = grams.sparkSession.createDataFrame([(s, float(p)) for s, p in enumerate(root)], "shorter long, p double")
+    levels = []
+    for length in range(1, DEPTH + 1):
+        counts = seen.groupBy((F.col("gram") % SYMBOLS ** (length + 1)).alias("gram")).agg(F.sum("n").cast("double").alias("n"))
+        # Only contexts whose suffix is in the tree find a row here.
+        rows = counts.withColumn("shorter", F.col("gram") % SYMBOLS**length).join(shorter, "shorter")
+        states = rows.groupBy(F.shiftright("gram", 6).alias("context")).agg(
+            F.sum("n").alias("total"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("p"))).alias("gain"),
+            F.collect_list(F.struct((F.col("gram") % SYMBOLS).alias("symbol"), "n", "p")).alias("next"),
+        )
+        gain = F.col("gain") - F.col("total") * F.log("total")
+        states = stored(states.where((F.col("total") >= CONTEXT_COUNT) & (gain >= DIVERGENCE)).drop("gain"), "level")
+        levels.append(states.select("context", "total", F.map_from_arrays("next.symbol", "next.n").alias("next")))
+        shorter = states.select("context", "total", F.explode("next").alias("of")).select(
+            (F.col("context") * SYMBOLS + F.col("of.symbol")).alias("shorter"),
+            ((F.col("of.n") + SMOOTHING * F.col("of.p")) / (F.col("total") + SMOOTHING)).alias("p"),
+        )
+    return levels
+
+
+def score_grams(grams: DataFrame, shared_bytes: int) -> DataFrame:
+    """(gram, places, score): the natural logarithm of the last symbol's probability after the others."""
     root = np.zeros(SYMBOLS)
-    for r in grams.groupBy((F.col("code") % SYMBOLS).alias("symbol")).agg(F.sum("n").alias("n")).collect():
+    for r in grams.groupBy((F.col("gram") % SYMBOLS).alias("symbol")).agg(F.sum("n").alias("n")).collect():
         root[r["symbol"]] = r["n"]
-    distributions, longer = [(root + 1) / (root.sum() + SYMBOLS)], {}
-    states = {(0, 0): 0}  # (context, length): state
-    for length in range(1, DEPTH + 1):
-        of = grams.select((F.shiftright("code", 6) % SYMBOLS**length).alias("context"), (F.col("code") % SYMBOLS).alias("symbol"), "n")
-        of = of.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-        often = of.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * CONTEXT_SHARE)
-        # The least share bounds the contexts that come here.
-        rows = of.join(often, "context").select("context", "symbol", "n").orderBy("context", "symbol").toPandas()
-        context, symbol, n = (rows[c].to_numpy() for c in rows)
-        cuts = np.flatnonzero(np.diff(context, prepend=-1))
-        for a, b in zip(cuts, np.append(cuts[1:], len(context))):
-            parent = states.get((int(context[a]) % SYMBOLS ** (length - 1), length - 1))
-            if parent is None:
-                continue
-            counts = np.zeros(SYMBOLS)
-            counts[symbol[a:b]] = n[a:b]
-            seen, shorter = symbol[a:b], distributions[parent]
-            gain = (n[a:b] * np.log(n[a:b] / counts.sum() / shorter[seen])).sum()
-            if gain >= DIVERGENCE:
-                states[int(context[a]), length] = len(distributions)
-                longer[parent, int(context[a]) // SYMBOLS ** (length - 1)] = len(distributions)
-                distributions.append((counts + SMOOTHING * shorter) / (counts.sum() + SMOOTHING))
-    table = np.log(np.array(distributions))
-    table[:, _SHARED] -= np.log(shared_bytes)
-    steps = np.repeat(np.arange(len(table), 2 * len(table))[:, None], SYMBOLS, axis=1)
-    steps = np.concatenate([steps, steps])
-    for (state, symbol), child in longer.items():
-        steps[state, symbol] = child
-    return SuffixTree(symbol_of, steps.astype(np.int32), table.astype(np.float32))
+    root = (root + 1) / (root.sum() + SYMBOLS)
+    symbol = F.col("gram") % SYMBOLS
+    scored = grams.select("gram", "places", F.get(F.array(*map(F.lit, root.tolist())), symbol.cast("int")).alias("p"))
+    for length, level in enumerate(grow_tree(grams, root), 1):
+        # Few contexts are that short, and each has many grams.
+        side = F.broadcast(level) if length <= 2 else level
+        n = F.coalesce(F.try_element_at("next", symbol), F.lit(0.0))
+        longer = (n + SMOOTHING * F.col("p")) / (F.col("total") + SMOOTHING)
+        scored = scored.withColumn("context", F.shiftright("gram", 6) % SYMBOLS**length).join(side, "context", "left")
+        scored = scored.select("gram", "places", F.coalesce(longer, "p").alias("p"))
+    spread = F.when(symbol == _SHARED, float(np.log(shared_bytes))).otherwise(0.0)
+    return scored.select("gram", "places", (F.log("p") - spread).alias("score"))
+
+
+def most_frequent(grams: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``limit`` of the most frequent grams, sorted, and their scores."""
+    step = F.floor(4 * F.log2("places"))
+    least, held = 0, 0
+    for r in sorted(grams.groupBy(step.alias("step")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        held += r["n"]
+        if held > limit:
+            least = r["step"] + 1
+            break
+    table = grams.where(step >= least).select("gram", "score").toArrow()
+    gram, score = (table.column(c).to_numpy() for c in ("gram", "score"))
+    order = np.argsort(gram)
+    return gram[order], score[order]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -159,23 +168,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: F.Column, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """Both models' scores of every text, learned from the rows where ``training`` holds.
 
-    ``docs`` has doc_id and text and is read four times.
+    ``docs`` has doc_id and text and is read five times.
     """
     spark = docs.sparkSession
     train = docs.where(training)
-    tree = grow_tree(train)
+    symbol_of, shared_bytes = byte_symbols(train)
+    marked = docs.select("text", F.coalesce(training, F.lit(False)).alias("training"))
+    grams = stored(score_grams(stored(count_grams(marked, symbol_of), "grams"), shared_bytes), "gram-scores")
     counts = stored(word_counts(train), "words")
     ends = train.count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, kinds = words + ends, distinct + (ends > 0)
     common = counts.where(F.col("count") >= max(2, total * COMMON_SHARE)).orderBy("word").toPandas()
-    shared = spark.sparkContext.broadcast((tree, common["word"].to_numpy(), common["count"].to_numpy()))
+    shared = spark.sparkContext.broadcast((*most_frequent(grams, common_grams), common["word"].to_numpy(), common["count"].to_numpy()))
 
     def score(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known, often = shared.value
+        common, gram_scores, known, often = shared.value
+        common, gram_scores = np.append(common, 2**62), np.append(gram_scores, 0.0)
         order = np.argsort(known.view(np.uint64))
         known, weight = np.append(known.view(np.uint64)[order], np.uint64(2**64 - 1)), np.append(np.log10(often[order] + 1.0), 0)
         for batch in rows:
@@ -185,20 +197,35 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
             text_of = np.repeat(np.arange(len(texts)), np.diff(at))
             place = np.searchsorted(known, words)
             found = known[place] == words
+            tree_scores = [np.zeros(0)]
+            for a, b in batches(texts):
+                grams, starts = to_grams(texts[a:b], symbol_of)
+                distinct, which = np.unique(grams, return_inverse=True)
+                at_gram = np.searchsorted(common, distinct)
+                held = common[at_gram] == distinct
+                tree_scores.append(np.add.reduceat(np.where(held, gram_scores[at_gram], 0.0)[which], starts))
+                if not held.all():
+                    other = np.flatnonzero(~held[which])
+                    left = pd.DataFrame({"text": np.searchsorted(starts, other, side="right") - 1 + a, "gram": grams[other]})
+                    left = left.groupby(["text", "gram"], sort=False).size().reset_index(name="times")
+                    yield pd.DataFrame({
+                        "doc_id": ids[left["text"]], "word": None, "gram": left["gram"].astype("Int64"), "times": left["times"],
+                        "score": 0.0, "known": 0, "weight": 0.0,
+                    }).astype({"word": "Int64"})
             yield pd.DataFrame({
-                "doc_id": ids, "word": None, "times": np.diff(at) + 1, "score": tree.score(texts),
+                "doc_id": ids, "word": None, "gram": None, "times": np.diff(at) + 1, "score": np.concatenate(tree_scores),
                 "known": np.bincount(text_of[found], minlength=len(ids)),
                 "weight": np.bincount(text_of[found], weights=weight[place[found]], minlength=len(ids)),
-            }).astype({"word": "Int64"})
+            }).astype({"word": "Int64", "gram": "Int64"})
             rare = pd.DataFrame({"text": text_of[~found], "word": words[~found].view(np.int64)})
             rare = rare.groupby(["text", "word"], sort=False).size().reset_index(name="times")
             yield pd.DataFrame({
-                "doc_id": ids[rare["text"]], "word": rare["word"].astype("Int64"), "times": rare["times"],
+                "doc_id": ids[rare["text"]], "word": rare["word"].astype("Int64"), "gram": None, "times": rare["times"],
                 "score": 0.0, "known": 0, "weight": 0.0,
-            })
+            }).astype({"gram": "Int64"})
 
     scored = stored(
-        docs.mapInPandas(score, "doc_id long, word long, times long, score double, known long, weight double"), "scored"
+        docs.mapInPandas(score, "doc_id long, word long, gram long, times long, score double, known long, weight double"), "scored"
     )
     rare = (
         scored.where("word is not null")
@@ -207,8 +234,15 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("count") + 1.0)).alias("more_weight"))
     )
+    rare_grams = (
+        scored.where("gram is not null")
+        .select("doc_id", "gram", "times")
+        .join(grams.select("gram", F.col("score").alias("each")), "gram")
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("times") * F.col("each")).alias("more_score"))
+    )
     zero = F.lit(0)
-    return scored.where("word is null").join(rare, "doc_id", "left").select(
+    return scored.where("word is null and gram is null").join(rare, "doc_id", "left").join(rare_grams, "doc_id", "left").select(
         "doc_id",
         F.col("times").alias("n_tokens"),
         (F.col("known") + F.coalesce("more", zero) + (1 if ends else 0)).alias("n_known"),
@@ -217,7 +251,7 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
             F.col("weight") + F.coalesce("more_weight", zero) + float(np.log10(ends + 1.0))
             - F.col("times") * float(np.log10(total + kinds + 1.0))
         ).alias("base_score"),
-        "score",
+        ((F.col("score") + F.coalesce("more_score", F.lit(0.0))) / float(np.log(10))).alias("score"),
     )
 
 

@@ -203,6 +203,19 @@ def test_language_model_counts_and_probabilities(docs, nothing):
     assert score_texts(nothing.select("doc_id", "text"), training).count() == 0
 
 
+def test_language_model_learns_rare_contexts_in_large_corpora(spark):
+    # Made-up text: 24 million bytes of filler around 60 texts in which "qz" always leads to "x".
+    filler = spark.range(2400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("lorem ba "), 1111).alias("text"))
+    rare = spark.range(5000, 5061).select(F.col("id").alias("doc_id"), F.lit("qzx").alias("text"))
+    table, training = filler.union(rare), F.col("doc_id") != 5060
+    scores = [
+        {r["doc_id"]: r["score"] for r in score_texts(table, training, common_grams=n).where("doc_id >= 5000").collect()} for n in (4_000_000, 5)
+    ]
+    assert scores[0] == pytest.approx(scores[1])
+    # Only the first letter is a surprise.
+    assert scores[0][5060] > -7
+
+
 def test_license_scan(spark, nothing):
     notice = "Licensed under the GNU General Public License, version 3."
     rows = [(1, f"aé {notice} x All rights reserved"), (2, "CC-BY cc by"), (3, None), (4, ""), (5, "reserved rights"), (6, "The MIT License")]
