@@ -24,32 +24,32 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Label, keyword (one or more whole words), and the words that name the licence.
 NAMES = [
-    ("agpl-3.0", "affero", r"(gnu )?affero general public licen[cs]e( version)? 3( 0)?"),
+    ("agpl-3.0", "affero", r"(gnu )?affero general public licen[cs]e( version | v ?| )3( 0)?"),
     ("agpl", "affero", r"(gnu )?affero general public licen[cs]e"),
-    ("lgpl-2.1", "lesser", r"(gnu )?lesser general public licen[cs]e( version)? 2 1"),
-    ("lgpl-3.0", "lesser", r"(gnu )?lesser general public licen[cs]e( version)? 3( 0)?"),
+    ("lgpl-2.1", "lesser", r"(gnu )?lesser general public licen[cs]e( version | v ?| )2 1"),
+    ("lgpl-3.0", "lesser", r"(gnu )?lesser general public licen[cs]e( version | v ?| )3( 0)?"),
     ("lgpl", "lesser", r"(gnu )?lesser general public licen[cs]e"),
-    ("gpl-2.0", "public", r"(gnu )?general public licen[cs]e( version)? 2( 0)?"),
-    ("gpl-3.0", "public", r"(gnu )?general public licen[cs]e( version)? 3( 0)?"),
+    ("gpl-2.0", "public", r"(gnu )?general public licen[cs]e( version | v ?| )2( 0)?"),
+    ("gpl-3.0", "public", r"(gnu )?general public licen[cs]e( version | v ?| )3( 0)?"),
     ("gpl", "public", r"gnu general public licen[cs]e"),
-    ("apache-1.1", "apache", r"apache (software )?licen[cs]e( version)? 1 1"),
-    ("apache-2.0", "apache", r"apache (software )?licen[cs]e( version)? 2( 0)?"),
+    ("apache-1.1", "apache", r"apache (software )?licen[cs]e( version | v ?| )1 1"),
+    ("apache-2.0", "apache", r"apache (software )?licen[cs]e( version | v ?| )2( 0)?"),
     ("apache", "apache", r"apache (software )?licen[cs]e"),
     ("mit", "mit license", r"mit license"),  # "mit" alone is a common German word
     ("mit", "mit licence", r"mit licence"),
     ("bsd-2-clause", "bsd", r"(bsd 2 clause|simplified bsd)( licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(bsd 3 clause|new bsd|modified bsd)( licen[cs]e)?"),
     ("bsd", "bsd", r"bsd licen[cs]e"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e( version)? 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e( version)? 2( 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[cs]e( version)? 1( 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[cs]e( version)? 2( 0)?"),
-    ("eupl-1.2", "european", r"european union public licen[cs]e( version)? 1 2"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e( version | v ?| )1 1"),
+    ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e( version | v ?| )2( 0)?"),
+    ("epl-1.0", "eclipse", r"eclipse public licen[cs]e( version | v ?| )1( 0)?"),
+    ("epl-2.0", "eclipse", r"eclipse public licen[cs]e( version | v ?| )2( 0)?"),
+    ("eupl-1.2", "european", r"european union public licen[cs]e( version | v ?| )1 2"),
     ("isc", "isc", r"isc licen[cs]e"),
     ("zlib", "zlib", r"zlib licen[cs]e"),
-    ("bsl-1.0", "boost", r"boost software licen[cs]e( version)? 1( 0)?"),
-    ("artistic-2.0", "artistic", r"artistic licen[cs]e( version)? 2( 0)?"),
-    ("ofl-1.1", "font", r"(sil )?open font licen[cs]e( version)? 1 1"),
+    ("bsl-1.0", "boost", r"boost software licen[cs]e( version | v ?| )1( 0)?"),
+    ("artistic-2.0", "artistic", r"artistic licen[cs]e( version | v ?| )2( 0)?"),
+    ("ofl-1.1", "font", r"(sil )?open font licen[cs]e( version | v ?| )1 1"),
     ("odbl-1.0", "database", r"open database licen[cs]e( version)?( 1 0)?"),
     ("unlicense", "unlicense", r"the unlicense"),
     ("cc0-1.0", "cc0", r"cc0( 1 0)?"),
@@ -73,10 +73,104 @@ FORMS = [
     (r"(see|read|accept|under) the ", 2, 0.75),
     (r"", 1, 0.6),
 ]
+#: Identifiers as SPDX lists them; they count after "SPDX-License-Identifier". "-only" and "-or-later" may follow.
+SPDX = """
+0BSD AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0 Artistic-1.0 Artistic-1.0-Perl Artistic-2.0
+BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 BUSL-1.1
+CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0 CC-BY-4.0 CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0
+CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-ND-3.0 CC-BY-ND-4.0 CC-BY-NC-SA-2.0 CC-BY-NC-SA-2.5
+CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1
+CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C CPAL-1.0 CPL-1.0 curl ECL-2.0
+EFL-2.0 Elastic-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 FTL GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 HPND ICU IJG
+IPL-1.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 Libpng LPL-1.02 LPPL-1.3c MIT MIT-0 MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL MulanPSL-2.0
+NCSA NPL-1.1 ODbL-1.0 ODC-By-1.0 OFL-1.0 OFL-1.1 OLDAP-2.8 OpenSSL OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01 PostgreSQL
+PSF-2.0 Python-2.0 QPL-1.0 Ruby SISSL Sleepycat SSPL-1.0 TCL Unicode-3.0 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL X11
+Xnet Zend-2.0 Zlib ZPL-2.0 ZPL-2.1
+""".split()
+#: Short names as people write them: label, keyword, words.
+SHORT_NAMES = [
+    ("agpl-3.0", "agplv3", r"agplv3( 0)?"),
+    ("agpl-3.0", "agpl", r"agpl( version | v ?| )3( 0)?"),
+    ("lgpl-2.1", "lgplv2", r"lgplv2 1"),
+    ("lgpl-2.1", "lgpl", r"lgpl( version | v ?| )2 1"),
+    ("lgpl-3.0", "lgplv3", r"lgplv3( 0)?"),
+    ("lgpl-3.0", "lgpl", r"lgpl( version | v ?| )3( 0)?"),
+    ("gpl-2.0", "gplv2", r"gplv2( 0)?"),
+    ("gpl-2.0", "gpl", r"gpl( version | v ?| )2( 0)?"),
+    ("gpl-2.0", "gpl2", r"gpl2"),
+    ("gpl-3.0", "gplv3", r"gplv3( 0)?"),
+    ("gpl-3.0", "gpl", r"gpl( version | v ?| )3( 0)?"),
+    ("gpl-3.0", "gpl3", r"gpl3"),
+    ("apache-2.0", "apache", r"apache( v ?| )2 0"),
+    ("apache-2.0", "asl", r"asl 2 0"),
+    ("mpl-1.1", "mpl", r"mpl( version | v ?| )1 1"),
+    ("mpl-2.0", "mpl", r"mpl( version | v ?| )2( 0)?"),
+    ("mpl-2.0", "mplv2", r"mplv2( 0)?"),
+    ("epl-1.0", "epl", r"epl( version | v ?| )1 0"),
+    ("epl-2.0", "epl", r"epl( version | v ?| )2 0"),
+    ("eupl-1.2", "eupl", r"eupl( version | v ?| )1 2"),
+    ("cddl-1.0", "cddl", r"cddl( version | v ?| )1 0"),
+    ("bsd-2-clause", "bsd", r"(2|two) clause bsd( licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"(3|three) clause bsd( licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", r"((4|four) clause|original) bsd( licen[cs]e)?"),
+    ("mit", "mit", r"(licensed under|released under|under the) (the )?mit( x11)?(?= (or|and|x11|licen[cs]ed?|terms) )"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+]
+#: What follows "Creative Commons Attribution" in the titles of its licences.
+CREATIVE_COMMONS = {
+    "cc-by": "",
+    "cc-by-sa": " share ?alike",
+    "cc-by-nd": " no ?deriv(ative)?s?( works)?",
+    "cc-by-nc": " non ?commercial",
+    "cc-by-nc-sa": " non ?commercial share ?alike",
+    "cc-by-nc-nd": " non ?commercial no ?deriv(ative)?s?( works)?",
+}
+_GNU = r"redistribute it and or modify it under the terms of the gnu {} as published by the free software foundation either version {}"
+#: Phrases of the licences' own texts and notices: label, keyword, words.
+TEXTS = [
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software"),
+    ("isc", "hereby granted", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", r"neither the name of ([^ ]+ ){1,15}may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("gpl-2.0", "redistribute", _GNU.format("general public licen[cs]e", "2")),
+    ("gpl-3.0", "redistribute", _GNU.format("general public licen[cs]e", "3")),
+    ("lgpl-2.1", "redistribute", _GNU.format("lesser general public licen[cs]e", "2 1")),
+    ("lgpl-3.0", "redistribute", _GNU.format("lesser general public licen[cs]e", "3")),
+    ("agpl-3.0", "redistribute", _GNU.format("affero general public licen[cs]e", "3")),
+    ("apache-2.0", "applicable law", r"unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an as is basis"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "waived", r"waived all copyright and related or neighbou?ring rights"),
+    ("wtfpl", "public license", r"do what the fuck you want to public license"),
+    ("ofl-1.1", "font software", r"this font software is licensed under the sil open font licen[cs]e version 1 1"),
+]
 _NOT_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def all_rules() -> list[tuple[str, str, str, int, float]]:
+    """Label, keyword, pattern, priority and certainty of every rule."""
+    found = [(label, keyword, before + name, priority, sure) for label, keyword, name in NAMES for before, priority, sure in FORMS]
+    spdx = r"spdx licen[cs]e identifier "
+    for identifier in SPDX:
+        label = identifier.lower()
+        words = label.replace("-", " ").replace(".", " ") + "( only| or later)?"
+        found.append((label, "spdx", spdx + words, 7, 1.0))
+        # Further licences of an expression such as "MIT OR Apache-2.0".
+        found.append((label, "spdx", rf"(?<= {spdx}[a-z0-9 ]{{1,60}} (or|and) ){words}", 7, 1.0))
+    found += [(*rule, 1, 0.7) for rule in SHORT_NAMES]
+    for label, title in CREATIVE_COMMONS.items():
+        name = f"creative commons attribution{title}"
+        found.append((label, "creative commons", f"{name}( licen[cs]e)?", 6, 0.9))
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            number = version.replace(".", " ")
+            end = rf"( licen[cs]e)?( version | v ?| ){number}( international| unported| generic)?( public)?( licen[cs]e)?"
+            found.append((f"{label}-{version}", "creative commons", name + end, 6, 0.95))
+    return found + [(*rule, 6, 0.95) for rule in TEXTS]
 
 
 def bound(value: F.Column, use) -> F.Column:
@@ -90,14 +184,14 @@ def word_line(text: F.Column) -> F.Column:
 
 
 def rules() -> F.Column:
-    """Every form before every name, as a constant array."""
-    return F.array(*[
-        F.struct(
-            F.lit(n).alias("n"), F.lit(label).alias("label"), F.lit(f" {keyword} ").alias("keyword"),
-            F.lit(f" {before}{name}(?= )").alias("pattern"), F.lit(priority).alias("priority"), F.lit(certainty).alias("certainty"),
-        )
-        for n, (label, keyword, name, before, priority, certainty) in enumerate((*x, *y) for x in NAMES for y in FORMS)
-    ])
+    """All rules by keyword, as a constant array."""
+    by_keyword: dict[str, list[F.Column]] = {}
+    for n, (label, keyword, pattern, priority, certainty) in enumerate(all_rules()):
+        by_keyword.setdefault(keyword, []).append(F.struct(
+            F.lit(n).alias("n"), F.lit(label).alias("label"), F.lit(f" {pattern}(?= )").alias("pattern"),
+            F.lit(priority).alias("priority"), F.lit(certainty).alias("certainty"),
+        ))
+    return F.array(*[F.struct(F.lit(f" {k} ").alias("keyword"), F.array(*own).alias("rules")) for k, own in by_keyword.items()])
 
 
 def detections(line: F.Column) -> F.Column:
@@ -116,7 +210,7 @@ def detections(line: F.Column) -> F.Column:
             ),
         )
 
-    return F.flatten(F.transform(F.filter(rules(), lambda r: F.contains(line, r["keyword"])), places))
+    return F.flatten(F.transform(F.flatten(F.filter(rules(), lambda k: F.contains(line, k["keyword"]))["rules"]), places))
 
 
 def not_contained(found: F.Column) -> F.Column:
@@ -148,7 +242,7 @@ def phrase_places(phrase: str):
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Per document its words, the base phrases' places and labels, all labels, the detections and a score."""
-    keywords = sorted({keyword for _, keyword, _ in NAMES} | set(PHRASES))
+    keywords = sorted({rule[1] for rule in all_rules()} | set(PHRASES))
     lines = id_and_text(docs).select("doc_id", word_line(F.col("text")).alias("line"))
     n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     counted = lines.select(

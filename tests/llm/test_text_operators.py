@@ -227,3 +227,23 @@ def test_license_scan(spark, nothing):
     assert (found[1]["n_base"], found[1]["first_word"], found[1]["last_word"]) == (2, 5, 11)
     assert (found[2]["n_base"], found[2]["first_word"], found[2]["last_word"]) == (2, 0, 2)
     assert scan_licenses(nothing).count() == 0
+
+
+def test_license_notices(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "SPDX-License-Identifier: GPL-3.0-only": {"gpl-3.0"},
+        "# SPDX-License-Identifier: MPL-2.0": {"mpl-2.0"},
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": {"mit", "apache-2.0"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"cc-by-4.0"},
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": {"cc-by-nc-sa-3.0"},
+        "The code is licensed under GPLv3.": {"gpl-3.0"},
+        "GNU Lesser General Public License v2.1": {"lgpl-2.1", "gpl"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation": {"mit"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": {"bsd"},
+        "Wir fahren mit dem Zug.": set(),
+    }
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r["doc_id"]: set(filter(None, r["labels"].split(","))) for r in scan_licenses(table).collect()}
+    assert [found[i] for i in range(len(notices))] == list(notices.values())
