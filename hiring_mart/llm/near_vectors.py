@@ -1,15 +1,16 @@
 """Near-duplicate embeddings, by neighbour descent on a graph of close vectors.
 
 A first graph comes from tables of random hyperplanes: vectors on the same side
-of all of a table's planes are compared, and each keeps its closest ones. Then
+of all of a table's planes are compared, block by block where they are many, and
+each keeps its closest ones. Then
 every vector's neighbours are compared with each other, again and again, until
 no list changes. A list in which every neighbour is a duplicate is full and may
 grow. Comparing also keeps enough links to join whatever it found linked, so a
 full list hides no connection.
 
 Links lie within components, so the number of each vector's links is counted
-exactly there, block by block. An audit compares some vectors with all others;
-while it finds a missing link, the search goes on with new planes.
+exactly there, block by block. An audit compares some vectors, other ones each
+time and as many from crowded places, with all others; while it finds a missing link, the search goes on with new planes.
 
 Equal vectors are searched for once and counted as often as they occur. Null
 and zero vectors and those with null or non-finite components link with
@@ -83,8 +84,8 @@ def hyperplane_tables(n: int, threshold: float) -> tuple[int, int]:
     return planes, math.ceil(math.log(MISS) / math.log(1 - meet))
 
 
-def first_graph(vectors: DataFrame, n: int, seed: int, threshold: float) -> DataFrame:
-    """Edges between vectors that fall into the same bucket of any table."""
+def first_graph(vectors: DataFrame, n: int, seed: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Edges between vectors that fall into the same bucket of any table, and the ids in crowded buckets."""
     planes, tables = hyperplane_tables(n, threshold)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,14 +101,20 @@ def first_graph(vectors: DataFrame, n: int, seed: int, threshold: float) -> Data
     dealt = stored(vectors.mapInPandas(deal, "id long, size int, table int, bucket long"), "buckets")
     key = ["size", "table", "bucket"]
     sizes = dealt.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
-    # Crowded buckets are dealt out at random; other tables and the descent bring their vectors together.
-    chunk = F.pmod(F.xxhash64("id", "table"), F.ceil(F.col("n") / CHUNK))
-    placed = dealt.join(sizes, key).select("id", *key, chunk.alias("chunk")).join(vectors, "id")
+    sized = dealt.join(sizes, key)
+    # In a crowded bucket every two blocks are compared, so that no pair is left out.
+    blocks = F.when(F.col("n") > CHUNK, F.ceil(F.col("n") / (CHUNK // 2))).otherwise(1)
+    own = sized.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id", "table"), "blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
+    placed = own.withColumn("other", F.explode(others)).select(
+        "id", *key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    ).join(vectors, "id")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return close_pairs(rows["id"].to_numpy(), unit_rows(rows["vector"]), NEIGHBOURS, threshold)
 
-    return placed.groupBy(*key, "chunk").applyInPandas(compare, _EDGES)
+    crowded = sized.where(F.col("n") > CHUNK).select("id").distinct()
+    return placed.groupBy(*key, "low", "high").applyInPandas(compare, _EDGES), crowded
 
 
 def neighbour_lists(edges: DataFrame, threshold: float) -> DataFrame:
@@ -162,9 +169,11 @@ def count_links(components: DataFrame, vectors: DataFrame, threshold: float) ->
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def missing_links(vectors: DataFrame, links: DataFrame, threshold: float) -> int:
+def missing_links(vectors: DataFrame, links: DataFrame, crowded: DataFrame, seed: int, threshold: float) -> int:
     """Links that some vectors have among all others and the search did not find."""
-    chosen = vectors.join(links, "id", "left").orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
+    draw = lambda ids: ids.select("id").orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED)
+    drawn = draw(vectors).union(draw(crowded)).distinct()
+    chosen = vectors.join(F.broadcast(drawn), "id").join(links, "id", "left").toPandas()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         groups = {s: (g["id"].to_numpy(), unit_rows(g["vector"])) for s, g in chosen.groupby(chosen["vector"].str.len())}
@@ -189,11 +198,11 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     )
     n, edges, seed = vectors.count(), None, 0
     while True:
-        found = first_graph(vectors, n, seed, threshold)
+        found, crowded = first_graph(vectors, n, seed, threshold)
         edges = descend(found if edges is None else edges.union(found), vectors, threshold)
         components = stored(connected_components(edges.where(F.col("cosine") >= threshold).select("a", "b")), "components")
         links = stored(count_links(components, vectors, threshold), "links")
-        if missing_links(vectors, links, threshold) <= 0:
+        if missing_links(vectors, links, crowded, seed, threshold) <= 0:
             break
         seed += 1
     classes = vectors.join(links, "id", "left").join(components, "id", "left").select(

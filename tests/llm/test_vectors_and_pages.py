@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 
+from hiring_mart.llm import near_vectors as search
 from hiring_mart.llm.near_vectors import near_vectors
 from hiring_mart.llm.warc import archived_pages
 
@@ -30,6 +31,19 @@ def test_near_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_crowded_buckets_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(search, "CHUNK", 256)
+    rng = np.random.default_rng(6)
+    rows = 2 * rng.normal(size=64) + rng.normal(size=(1200, 64))  # at a cosine of about 0.8 to each other
+    rows[600:] = rows[:600] + rng.normal(scale=0.4, size=(600, 64))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = {(int(a), int(b)) for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.95, 1))}
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<double>")
+    edges, crowded = search.first_graph(vectors, len(rows), 0, 0.95)
+    assert len(linked) >= 500 and crowded.count() > 500
+    assert linked <= {(r["a"], r["b"]) for r in edges.select("a", "b").distinct().collect()}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, short = "<p>é\r\n\r\n" * 300, "<p>x</p>"
     rows = [(1, "http://a/ b\n", long), (2, "http://b", long), (3, None, short), (4, "http://c", short), (5, "http://d", None), (6, "http://e", long + "!")]
