@@ -95,7 +95,9 @@ def learn_languages(docs: DataFrame, excerpts: int = EXCERPTS) -> CompressionCla
         F.min("draw").alias("draw"), F.count("*").alias("texts")
     )
     start = F.greatest(F.lit(1), F.floor((F.char_length("text") - EXCERPT_CHARS) / 2)).cast("int")
-    rows = labelled.join(drawn, ["lang", "draw"]).select("lang", "draw", "texts", letters(F.col("text")).alias("text")).select(
+    # At most ``excerpts`` rows per language, so small enough for every task.
+    chosen = labelled.join(F.broadcast(drawn), ["lang", "draw"])
+    rows = chosen.select("lang", "draw", "texts", letters(F.col("text")).alias("text")).select(
         "lang", "draw", "texts", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text")
     )
     texts: dict[str, list[str]] = {}
