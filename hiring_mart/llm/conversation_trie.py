@@ -117,13 +117,15 @@ def _hashed_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The SHA-256 of each node's runs of keys, which arrive in order, joined by commas."""
     node, state = None, None
     for batch in batches:
+        done = []
         for key, ids in zip(batch["node"], batch["ids"], strict=True):
             if key == node:
                 state.update(b"," + ids.encode())
                 continue
             if node is not None:
-                yield pd.DataFrame({"node": [node], "ends_sha256": [state.hexdigest()]})
+                done.append((node, state.hexdigest()))
             node, state = key, hashlib.sha256(ids.encode())
+        yield pd.DataFrame(done, columns=["node", "ends_sha256"])
     if node is not None:
         yield pd.DataFrame({"node": [node], "ends_sha256": [state.hexdigest()]})
 
