@@ -149,13 +149,10 @@ def _is_document(lines):
 
 
 def _element_lines(lines):
-    """Line number where each top-level element of a pretty-printed array begins."""
-    starts, depth = [], 0
+    """Line number where each element of an array spread over lines begins."""
+    starts, depth, expected = [], 0, False
+    in_string = escaped = False
     for line_no, text in lines:
-        stripped = text.strip()
-        if depth == 1 and stripped and not stripped.startswith("]"):
-            starts.append(line_no)
-        in_string = escaped = False
         for ch in text:
             if in_string:
                 if escaped:
@@ -164,12 +161,19 @@ def _element_lines(lines):
                     escaped = True
                 elif ch == '"':
                     in_string = False
-            elif ch == '"':
+                continue
+            if expected and depth == 1 and not ch.isspace() and ch != "]":
+                starts.append(line_no)
+                expected = False
+            if ch == '"':
                 in_string = True
             elif ch in "[{":
                 depth += 1
+                expected = expected or depth == 1
             elif ch in "]}":
                 depth -= 1
+            elif ch == "," and depth == 1:
+                expected = True
     return starts
 
 

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hiring_mart.plans import landing
+from hiring_mart.schemas import POSTING_COLUMNS
+from hiring_mart.sources.landing import landing_objects, landing_values, quarantine_findings
 from tests import landing_brute_force as ref
 from tests.conftest import _norm, data_dir, spark_rows
 
@@ -49,7 +51,7 @@ def test_quarantine(spark, source):
 
 @pytest.mark.parametrize("source", ["sf0.001", "odd"])
 def test_staging_report_per_file(spark, source):
-    from hiring_mart.plans.landing import staging_report
+    from hiring_mart.plans.landing import parsed_landing, staging_report
     from hiring_mart.sources.tables import read_posting_lines
 
     lines = _lines(source)
@@ -58,7 +60,7 @@ def test_staging_report_per_file(spark, source):
     unparsable = Counter(src for src, _, reason, _ in findings if reason == "unparsable")
     not_object = Counter(src for src, _, reason, _ in findings if reason == "not_object")
     read = Counter(src for src, _, value in lines if value.rstrip("\r").strip())
-    got = {r.source_file: r for r in staging_report(read_posting_lines(spark, data_dir(source))).collect()}
+    got = {r.source_file: r for r in staging_report(read_posting_lines(spark, data_dir(source)), parsed_landing(spark, data_dir(source))).collect()}
     assert set(got) == set(read)
     for src, r in got.items():
         assert (r.lines_read, r.objects_staged, r.values_dropped, r.unparsable_dropped) == (
@@ -67,3 +69,69 @@ def test_staging_report_per_file(spark, source):
             not_object[src],
             unparsable[src],
         )
+
+
+# Made-up files: valid ones with elements that begin and end anywhere in their lines, and broken ones.
+DOCUMENTS = {
+    "one_line": ["[", '{"id":"a"}, {"id":"b"}]'],
+    "split_anywhere": ["", "[", '{"id":', '"a"}, {"id":"b", "applicants":[{"age":', '3}]}, 7, {"City":', '"x"}', "]", ""],
+    "leading_commas": ["[", '{"id":"a"}', ', {"id":"b"}', ",", '{"id":"c", "title":"], [{"}', "]"],
+    "array_of_arrays": [" [ ", '[{"id":"a"}],', '"{\\"id\\":\\"q\\"}", null, {"id":"b"}', "]"],
+    "empty": ["[", "]"],
+    "empty_with_blanks": ["[", " ", " ] "],
+    "trailing_comma": ["[", '{"id":"a"},', "]"],
+    "double_comma": ["[", '{"id":"a"},', ",", '{"id":"b"}', "]"],
+    "double_comma_around": ["[", '{"id":"a"},', ', {"id":"b"}', "]"],
+    "text_after": ["[", '{"id":"a"}', "] x"],
+    "second_array": ["[", '{"id":"a"}', "]", "[", '{"id":"b"}', "]"],
+    "closed_twice": ["[", '{"id":"a"}', "]", "]"],
+    "never_closed": ["[", '{"id":"a"}'],
+    "only_opened": ["["],
+    "string_over_lines": ["[", '{"id":"a', '"}', "]"],
+    "missing_comma": ["[", '{"id":"a"}', '{"id":"b"}', "]"],
+    "wrong_bracket": ["[", '{"id":"a"]', "}", "]"],
+}
+LINES = [
+    '{"id":"a"}',
+    '{"id":"a"} junk',
+    '{"id":"a"}{"id":"b"}',
+    '[{"id":"a"}, {"id":"b"}]',
+    '[{"id":"a"}] ]',
+    '["{\\"id\\":\\"q\\"}", {"id":"a"}]',
+    '"{\\"id\\":\\"q\\"}"',
+    "{'id':'a'}",
+    "[]",
+    "[1, [2], null]",
+    "12",
+    "1, 2",
+    "1], [2",
+    "null",
+    " \t",
+    ' {"id":"é\\n"} \r',
+]
+
+
+def _made_up_lines():
+    rows = [(name, i, value) for name, values in DOCUMENTS.items() for i, value in enumerate(values, 1)]
+    return rows + [("lines", i, value) for i, value in enumerate(LINES, 1)]
+
+
+def _as_lines(spark, rows):
+    return spark.createDataFrame(rows, "source_file string, line_no int, value string").selectExpr(
+        "source_file", "line_no", "timestamp '2015-01-01' as landed_at", "value"
+    )
+
+
+def test_values_anywhere_in_their_lines(spark):
+    rows = _made_up_lines()
+    values = landing_values(_as_lines(spark, rows)).persist()
+    objects, findings = ref.all_layouts(rows)
+    found = spark_rows(landing_objects(values).select("source_file", "line_no", *POSTING_COLUMNS))
+    assert found == Counter((source, line_no) + _row(t) for source, line_no, t, _ in objects)
+    assert spark_rows(quarantine_findings(values)[0]) == Counter(findings)
+    values.unpersist()
+
+
+def test_line_mode_accepts_nothing_after_a_value(spark):
+    rows = _made_up_lines()
+    assert spark_rows(landing.stage_postings(_as_lines(spark, rows))) == Counter(_row(t) for t in ref.line_mode(rows))
