@@ -89,30 +89,48 @@ def _ddl(table: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in WAREHOUSE_TABLES[table])
 
 
-def load_warehouse(
-    spark: SparkSession, star: Star, database: str, location: str, parallelism: int = 4
-) -> list[tuple[str, int]]:
-    """Declare the ten tables in ``database`` (data under ``location``), replace their contents, add the role views."""
+def _declare(spark: SparkSession, database: str, location: str, tables: list[str]) -> None:
+    """The database and these of its tables, with their data under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    prepare_star(star, parallelism)
-    tables = warehouse_tables(star)
     for table in tables:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(table)}) USING parquet "
             f"LOCATION '{location}/{table}'"
         )
+
+
+def define_role_views(spark: SparkSession, database: str) -> None:
+    """The calendar's role views in the catalog of ``database``, where every session finds them.
+
+    This session also reaches them without the database's name.
+    """
+    for view, (prefix, day) in ROLE_VIEWS.items():
+        cols = ", ".join(f"`{c}` AS `{day if c == 'full_date' else prefix + c}`" for c, _ in WAREHOUSE_TABLES["calendar_dim"])
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS SELECT {cols} FROM `{database}`.`calendar_dim`")
+        spark.table(f"`{database}`.`{view}`").createOrReplaceTempView(view)
+
+
+def load_warehouse(
+    spark: SparkSession, star: Star, database: str, location: str, parallelism: int = 4
+) -> list[tuple[str, int]]:
+    """Declare the ten tables in ``database`` (data under ``location``), replace their contents, add the role views."""
+    prepare_star(star, parallelism)
+    tables = warehouse_tables(star)
+    _declare(spark, database, location, list(tables))
     # The ten inserts are independent once the keys are assigned.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         loaded = dict(pool.map(lambda t: (t, _insert_overwrite(tables[t], f"{database}.{t}", t)), list(tables)))
-    counts = [(table, loaded[table]) for table in tables]
-    calendar = spark.table(f"`{database}`.`calendar_dim`")
-    for view in ROLE_VIEWS:
-        cols = ", ".join(
-            f"`{c}` AS `{(ROLE_VIEWS[view][1] if c == 'full_date' else ROLE_VIEWS[view][0] + c)}`"
-            for c in calendar.columns
-        )
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {cols} FROM `{database}`.`calendar_dim`")
-    return counts
+    define_role_views(spark, database)
+    return [(table, loaded[table]) for table in tables]
+
+
+def load_calendar(spark: SparkSession, star: Star, database: str, location: str) -> int:
+    """Replace the warehouse's calendar alone and define its role views; returns its rows."""
+    _declare(spark, database, location, ["calendar_dim"])
+    calendar = conform_to_warehouse("calendar_dim", star.table("calendar_dim"))
+    rows = _insert_overwrite(calendar, f"{database}.calendar_dim", "calendar_dim")
+    define_role_views(spark, database)
+    return rows
 
 
 def _insert_overwrite(df: DataFrame, table: str, name: str) -> int:
@@ -165,18 +183,19 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFram
     return {t: spark.read.parquet(f"{location}/{t}") for t in WAREHOUSE_TABLES}
 
 
-def application_date_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The application-date role view over the published calendar, registered as a temporary view."""
-    view = application_date_dim(load_star(spark, source_dir))
-    view.createOrReplaceTempView("application_date_dim")
-    return view
+def _role_view_job(view: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        database = warehouse_database(source_dir)
+        load_calendar(spark, load_star(spark, source_dir), database, _warehouse_location(spark, source_dir))
+        return spark.table(f"`{database}`.`{view}`")
+
+    job.__name__ = f"{view}_job"
+    job.__doc__ = f"Load the calendar into the warehouse and return its lasting view {view}."
+    return job
 
 
-def adverts_date_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The advert-date role view over the published calendar, registered as a temporary view."""
-    view = adverts_date_dim(load_star(spark, source_dir))
-    view.createOrReplaceTempView("adverts_date_dim")
-    return view
+application_date_dim_job = _role_view_job("application_date_dim")
+adverts_date_dim_job = _role_view_job("adverts_date_dim")
 
 
 # ---------------------------------------------------------------------------

@@ -211,7 +211,9 @@ def _values_of_documents(lines: DataFrame) -> DataFrame:
     bad = first_lines.join(files.where("valid"), "source_file", "left_anti").select(
         "source_file", "landed_at", F.lit(1).alias("line_no"), F.lit(0).alias("pos"), "line_text", F.lit(UNPARSABLE).alias("kind"), F.lit(None).cast("string").alias("text")
     )
-    return _found_rows(good.withColumns({"line_no": F.lit(1), "line_text": F.lit("")})).unionByName(bad)
+    # Their values are known, so these two columns are never shown.
+    good = good.withColumns({"line_no": F.lit(1).cast(lines.schema["line_no"].dataType), "line_text": F.lit("")})
+    return _found_rows(good).unionByName(bad)
 
 
 def landing_values(lines: DataFrame) -> DataFrame:

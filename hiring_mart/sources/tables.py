@@ -38,8 +38,35 @@ def read_calendar_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_calendar_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """The calendar sheet exported as CSV with a header row, under the declared schema."""
-    return spark.read.schema(CALENDAR_SCHEMA).option("header", True).csv(uri)
+    """The calendar sheet exported as CSV with a header row, under the declared schema.
+
+    Quotes inside a value are doubled, as spreadsheets write them; an empty
+    field is null and a quoted empty one an empty text. A header that names
+    other columns is an error.
+    """
+    # A field without anything reads as this character, which no sheet holds, and so as null.
+    nothing = "\0"
+    options = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": nothing, "emptyValue": "", "multiLine": True}
+    return spark.read.schema(CALENDAR_SCHEMA).options(**options).csv(uri)
+
+
+def read_landing_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The lines of all files below a folder, in the columns of the landing lines.
+
+    source_file is the file's path and landed_at its time of change. A file may
+    be read by several tasks, so line_no is not counted but put together from
+    the place where a task began to read and the line's turn there; it ascends
+    within the file and has gaps.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(uri)
+    turn = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    start = F.col("_metadata.file_block_start").cast("decimal(19,0)")
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        (start * F.lit(1 << 33).cast("decimal(10,0)") + turn.cast("decimal(10,0)")).cast("decimal(30,0)").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
+    )
 
 
 def read_postings_json(spark: SparkSession, uri: str, multi_line: bool = False) -> DataFrame:

@@ -52,6 +52,10 @@ def test_load_warehouse_declares_tables_and_views(spark, scratch):
     view = spark.table("application_date_dim")
     assert view.columns[:2] == ["app_date_key", "app_full_day"] and len(view.columns) == 11
     assert spark.table("adverts_date_dim").count() == counts["calendar_dim"]
+    # Another session finds the views too.
+    other = spark.newSession()
+    for name in ("application_date_dim", "adverts_date_dim"):
+        assert other.table(f"hiring_dw_test.{name}").count() == counts["calendar_dim"]
     # Loading again replaces contents instead of appending.
     again = dict(warehouse.load_warehouse(spark, load_star(spark, src), "hiring_dw_test", f"{scratch}/dw"))
     assert again == counts
