@@ -24,8 +24,9 @@ from hiring_mart.functions.bands import age_band
 from hiring_mart.functions.epoch import epoch_date, yyyymmdd
 from hiring_mart.operators.keys import with_sequential_key
 from hiring_mart.operators.reshape import distinct_skills
+from hiring_mart.plans.star_parts import StoredParts
 from hiring_mart.schemas import CALENDAR_COLUMNS
-from hiring_mart.sources.storage import ensure_checkpoint_dir, mart_root, publish, write_table
+from hiring_mart.sources.storage import mart_root, publish, write_table
 from hiring_mart.sources.tables import read_calendar_master, read_postings
 
 # ---------------------------------------------------------------------------
@@ -126,14 +127,13 @@ def skill_members(postings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def job_benefit_bridge(postings: DataFrame, jobs: DataFrame, benefits: DataFrame) -> DataFrame:
-    """(job_key, benefit_key) for each distinct non-null (job id, benefit) pair.
+def job_benefit_bridge(pairs: DataFrame, jobs: DataFrame, benefits: DataFrame) -> DataFrame:
+    """(job_key, benefit_key) for each distinct (job id, benefit) pair.
 
     A job id with several versions links every version's key.
     """
     return (
-        job_benefit_pairs(postings)
-        .join(jobs.select("id", F.col("key").alias("job_key")), "id")
+        pairs.join(jobs.select("id", F.col("key").alias("job_key")), "id")
         .join(benefits.select(F.col("name").alias("benefit"), F.col("key").alias("benefit_key")), "benefit")
         .select("job_key", "benefit_key")
     )
@@ -167,80 +167,53 @@ FACT_ORDER = ["publicationDate_key", "company_key", "job_key", "applicant_key",
 FACT_TIE_BREAKERS = ["app.applicationDate", "app.skills", "pub_text"]
 
 
-def keyed_fact(
-    postings: DataFrame,
+def resolve_fact_keys(
+    grain: DataFrame,
     companies: DataFrame,
     jobs: DataFrame,
     applicants: DataFrame,
     adverts: DataFrame,
 ) -> DataFrame:
-    """Applications resolved to dimension keys and numbered, with their grain columns kept.
+    """Grain tuples joined to the four dimensions; each combination of matches is one row.
 
-    Holds ``key``, the five fact columns, ``job_id``, ``pub_text`` and the
-    applicant element ``app``; the fact, the skill bridges and the dated fact
-    are all projections of this one numbered table.
+    Company, job and advert belong to the posting, so their keys are found for
+    its distinct ids and names alone. Applications, which carry their applicant,
+    then meet these keys and the applicant dimension once each.
     """
-    # Company, job and advert keys depend only on the posting, so they are
-    # resolved on posting rows before the applicants are exploded; only the
-    # applicant lookup runs on application rows.
-    rows = postings.select(
-        F.col("id").alias("job_id"),
-        F.col("adverts.publicationDateTime").alias("pub_text"),
-        F.col("adverts.id").alias("advert_id"),
-        F.col("company"),
-        F.col("applicants"),
-    ).dropna(how="any")
-    per_posting = (
-        rows.join(companies.select(F.col("name").alias("company"), F.col("key").alias("company_key")), "company")
+    ids = ["company", "job_id", "advert_id"]
+    keys = (
+        grain.select(ids)
+        .distinct()
+        .join(companies.select(F.col("name").alias("company"), F.col("key").alias("company_key")), "company")
         .join(jobs.select(F.col("id").alias("job_id"), F.col("key").alias("job_key")), "job_id")
         .join(adverts.select(F.col("id").alias("advert_id"), F.col("key").alias("advert_key")), "advert_id")
     )
-    grain = (
-        per_posting.select(
-            "job_id", "pub_text", "advert_id", "company", "company_key", "job_key", "advert_key",
-            F.explode("applicants").alias("app"),
-        )
-        .where(F.col("app").isNotNull())
-        .distinct()
+    person = ["firstName", "lastName", "age"]
+    people = applicants.select(*[F.col(c).alias(f"_{c}") for c in person], F.col("key").alias("applicant_key"))
+    return (
+        grain.join(keys, ids)
+        .join(people, [F.col(f"app.{c}") == F.col(f"_{c}") for c in person])
         .withColumn("publicationDate_key", epoch_date("pub_text"))
+        .select("job_id", "pub_text", "app", *FACT_ORDER)
     )
-    resolved = grain.join(
-        applicants.select(
-            F.col("firstName").alias("_fn"),
-            F.col("lastName").alias("_ln"),
-            F.col("age").alias("_age"),
-            F.col("key").alias("applicant_key"),
-        ),
-        (F.col("app.firstName") == F.col("_fn")) & (F.col("app.lastName") == F.col("_ln")) & (F.col("app.age") == F.col("_age")),
-    ).select("job_id", "pub_text", "app", *FACT_ORDER)
-    return with_sequential_key(resolved, [*FACT_ORDER, *FACT_TIE_BREAKERS])
 
 
-def resolve_fact_keys(
+def keyed_fact(
     grain: DataFrame,
     companies: DataFrame,
     jobs: DataFrame,
     applicants: DataFrame,
     adverts: DataFrame,
+    start: int = 1,
 ) -> DataFrame:
-    """Grain tuples joined to the four dimensions; each combination of matches is one row."""
-    return (
-        grain.join(companies.select(F.col("name").alias("company"), F.col("key").alias("company_key")), "company")
-        .join(jobs.select(F.col("id").alias("job_id"), F.col("key").alias("job_key")), "job_id")
-        .join(
-            applicants.select(
-                F.col("firstName").alias("_fn"),
-                F.col("lastName").alias("_ln"),
-                F.col("age").alias("_age"),
-                F.col("key").alias("applicant_key"),
-            ),
-            (F.col("app.firstName") == F.col("_fn"))
-            & (F.col("app.lastName") == F.col("_ln"))
-            & (F.col("app.age") == F.col("_age")),
-        )
-        .join(adverts.select(F.col("id").alias("advert_id"), F.col("key").alias("advert_key")), "advert_id")
-        .select("job_id", "pub_text", "app", *FACT_ORDER)
-    )
+    """Applications resolved to dimension keys and numbered from ``start``, with their grain columns kept.
+
+    Holds ``key``, the five fact columns, ``job_id``, ``pub_text`` and the
+    applicant element ``app``; the fact, the skill bridges and the dated fact
+    are all projections of this one numbered table.
+    """
+    resolved = resolve_fact_keys(grain, companies, jobs, applicants, adverts)
+    return with_sequential_key(resolved, [*FACT_ORDER, *FACT_TIE_BREAKERS], start=start)
 
 
 def application_fact(keyed: DataFrame) -> DataFrame:
@@ -248,9 +221,17 @@ def application_fact(keyed: DataFrame) -> DataFrame:
     return keyed.select(*FACT_ORDER, "key")
 
 
-def application_skillset_bridge(postings: DataFrame, keyed: DataFrame, skills: DataFrame) -> DataFrame:
+def job_applicants(postings: DataFrame) -> DataFrame:
+    """(job id, applicant element) of every posting with an id, null elements left out."""
+    rows = postings.where(F.col("id").isNotNull()).select(F.col("id").alias("job_id"), F.explode("applicants").alias("app"))
+    return rows.where(F.col("app").isNotNull())
+
+
+def application_skillset_bridge(applicants: DataFrame, keyed: DataFrame, skills: DataFrame) -> DataFrame:
     """Each application linked to the skills of every applicant element of its job.
 
+    ``applicants`` holds the (job_id, app) pairs of the postings, repeats allowed.
+
     Skill rows are distinct (job id, element, skill); a skill listed by m
     distinct elements of a job appears m times per application of that job.
     The skill rows are first counted per (job id, skill key), so the join on
@@ -258,10 +239,7 @@ def application_skillset_bridge(postings: DataFrame, keyed: DataFrame, skills: D
     multiplicity is restored by expanding the count.
     """
     skill_rows = (
-        postings.where(F.col("id").isNotNull())
-        .select(F.col("id").alias("job_id"), F.explode("applicants").alias("app"))
-        .where(F.col("app").isNotNull())
-        .select("job_id", "app", F.explode("app.skills").alias("skill"))
+        applicants.select("job_id", "app", F.explode("app.skills").alias("skill"))
         .where(F.col("skill").isNotNull())
         .distinct()
     )
@@ -331,13 +309,19 @@ STAR_DEPENDENCIES = {
 
 @dataclass
 class Star:
-    """Lazily built star tables over one read of the inputs."""
+    """Lazily built star tables over the inputs.
+
+    A single dimension is built from the postings' own columns. Once
+    :func:`prepare_star` has stored all parts of the star, every table is built
+    from these, and the postings are not read again.
+    """
 
     postings: DataFrame
     calendar_master: DataFrame | None = None
 
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
+        self.parts: StoredParts | None = None
 
     def _get(self, name, build):
         if name not in self._cache:
@@ -348,19 +332,37 @@ class Star:
         """Take a stored table instead of building it."""
         self._cache[name] = df
 
+    def _grain(self) -> DataFrame:
+        return self.parts.applications().dropna() if self.parts else application_grain(self.postings)
+
+    def _benefit_links(self) -> DataFrame:
+        return self.parts.benefit_links() if self.parts else job_benefit_pairs(self.postings)
+
+    def applicants(self) -> DataFrame:
+        """(job_id, app) of all applicant elements of named jobs."""
+        if self.parts:
+            return self.parts.applications().where("job_id IS NOT NULL").select("job_id", "app")
+        return job_applicants(self.postings)
+
     def table(self, name: str) -> DataFrame:
         p = self.postings
+        dimensions = {
+            "company_dim": company_dim,
+            "job_dim": job_dim,
+            "advert_dim": advert_dim,
+            "applicant_dim": applicant_dim,
+            "benefit_dim": benefit_dim,
+            "skill_dim": skill_dim,
+        }
+        if name in dimensions:
+            return self._get(name, lambda: self.parts.dimension(name) if self.parts else dimensions[name](p))
         builders = {
             "calendar_dim": lambda: calendar_dim(self.calendar_master),
-            "company_dim": lambda: company_dim(p),
-            "job_dim": lambda: job_dim(p),
-            "advert_dim": lambda: advert_dim(p),
-            "applicant_dim": lambda: applicant_dim(p),
-            "benefit_dim": lambda: benefit_dim(p),
-            "skill_dim": lambda: skill_dim(p),
-            "job_benefit_bridge": lambda: job_benefit_bridge(p, self.table("job_dim"), self.table("benefit_dim")),
+            "job_benefit_bridge": lambda: job_benefit_bridge(
+                self._benefit_links(), self.table("job_dim"), self.table("benefit_dim")
+            ),
             "keyed_fact": lambda: keyed_fact(
-                p,
+                self._grain(),
                 self.table("company_dim"),
                 self.table("job_dim"),
                 self.table("applicant_dim"),
@@ -368,7 +370,7 @@ class Star:
             ),
             "application_fact": lambda: application_fact(self.table("keyed_fact")),
             "application_skillset_bridge": lambda: application_skillset_bridge(
-                p, self.table("keyed_fact"), self.table("skill_dim")
+                self.applicants(), self.table("keyed_fact"), self.table("skill_dim")
             ),
             "application_fact_dated": lambda: application_fact_dated(self.table("keyed_fact")),
             "application_own_skills": lambda: application_own_skills(
@@ -421,12 +423,9 @@ STAR_STAGES = [
 ]
 
 
-def prepare_star(star: Star, parallelism: int = 4) -> Star:
-    """Assign the dimension keys concurrently, then number the fact, ahead of writing."""
-    ensure_checkpoint_dir(star.postings.sparkSession)
-    dims = ["company_dim", "job_dim", "advert_dim", "applicant_dim", "benefit_dim", "skill_dim"]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(star.table, dims))
+def prepare_star(star: Star) -> Star:
+    """Read the postings once, number all dimensions in one sort, then number the fact, ahead of writing."""
+    star.parts = StoredParts(star.postings)
     star.table("keyed_fact")
     return star
 
@@ -434,11 +433,12 @@ def prepare_star(star: Star, parallelism: int = 4) -> Star:
 def build_star_schema(star: Star, root: str, parallelism: int = 4) -> list[tuple[str, int]]:
     """Write the ten presentation tables under ``root``: dimensions, then bridge and fact, then skill bridge.
 
-    Tables of one stage are independent and are submitted as concurrent
-    Spark jobs from ``parallelism`` threads, so small tables do not leave the
-    cluster idle while each waits for the previous one.
+    The postings are read once, by :func:`prepare_star`. Tables of one stage are
+    independent and are submitted as concurrent Spark jobs from ``parallelism``
+    threads, so small tables do not leave the cluster idle while each waits for
+    the previous one.
     """
-    ensure_checkpoint_dir(star.postings.sparkSession)
+    prepare_star(star)
     counts: dict[str, int] = {}
 
     def build(name: str) -> tuple[str, int]:
@@ -446,8 +446,6 @@ def build_star_schema(star: Star, root: str, parallelism: int = 4) -> list[tuple
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for stage in STAR_STAGES:
-            if "application_fact" in stage:
-                star.table("keyed_fact")
             counts.update(dict(pool.map(build, stage)))
     return [(name, counts[name]) for name in STAR_TABLES]
 

@@ -114,7 +114,7 @@ def load_warehouse(
     spark: SparkSession, star: Star, database: str, location: str, parallelism: int = 4
 ) -> list[tuple[str, int]]:
     """Declare the ten tables in ``database`` (data under ``location``), replace their contents, add the role views."""
-    prepare_star(star, parallelism)
+    prepare_star(star)
     tables = warehouse_tables(star)
     _declare(spark, database, location, list(tables))
     # The ten inserts are independent once the keys are assigned.
