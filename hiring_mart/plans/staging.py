@@ -45,7 +45,7 @@ def _count_if(cond: Column) -> Column:
 
 def _count_elements(array: Column, pred) -> Column:
     """Elements of ``array`` meeting ``pred`` (0 for a null array)."""
-    return F.coalesce(F.size(F.filter(array, pred)), F.lit(0))
+    return F.coalesce(F.array_size(F.filter(array, pred)), F.lit(0))
 
 
 def _unpivot(row: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
@@ -81,7 +81,7 @@ def _rule_flags(rows: DataFrame) -> DataFrame:
         (pub_text.isNotNull() & epoch_date(pub_text).isNull()).alias("bad_publication_epoch"),
         F.coalesce(F.exists("benefits", lambda b: b.isNull()), F.lit(False)).alias("null_benefit_element"),
         apps.isNull().alias("null_applicants"),
-        F.coalesce(F.size(apps) == 0, F.lit(False)).alias("empty_applicants"),
+        F.coalesce(F.array_size(apps) == 0, F.lit(False)).alias("empty_applicants"),
         _count_elements(apps, lambda a: a.isNull()).alias("null_element"),
         _count_elements(apps, lambda a: a.isNotNull() & all_null(a)).alias("all_fields_null"),
         _count_elements(apps, lambda a: (a["age"] < 0) | (a["age"] > 100)).alias("age_out_of_range"),
