@@ -1,5 +1,6 @@
 """Normal forms of names, for finding spelling variants of one company."""
 
+import re
 import sys
 import unicodedata
 
@@ -23,6 +24,22 @@ def normal_name(names: pd.Series) -> pd.Series:
     return names.map(normal_name_text, na_action="ignore")
 
 
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def plain_text(text: str) -> str:
+    """NFKC composition with white space trimmed and inner runs of it made one space."""
+    return _WHITE_SPACE.sub(" ", unicodedata.normalize("NFKC", text)).strip(" ")
+
+
+@F.pandas_udf(T.StructType([T.StructField("plain", T.StringType()), T.StructField("folded", T.StringType())]))
+def plain_and_folded(texts: pd.Series) -> pd.DataFrame:
+    """Arrow-batched plain form of texts, and that form after full case folding."""
+    plain = texts.map(plain_text)
+    return pd.DataFrame({"plain": plain, "folded": plain.map(str.casefold)})
+
+
 def normal_person_text(name: str | None) -> str | None:
     """A person's name compared loosely: normal form as above, accents removed."""
     base = normal_name_text(name)

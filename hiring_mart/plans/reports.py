@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hiring_mart.functions.bands import AGE_BANDS, OVER_LABEL, age_band
 from hiring_mart.functions.epoch import SECONDS_PER_DAY, epoch_date, epoch_seconds
 from hiring_mart.operators.keys import lower_median, rank_within_groups
-from hiring_mart.operators.reshape import applications, distinct_skills
+from hiring_mart.operators.reshape import applications, complete_person, distinct_skills
 from hiring_mart.plans.star import Star, prepare_star
 from hiring_mart.sources.storage import ensure_checkpoint_dir
 from hiring_mart.sources.tables import read_calendar_master, read_postings
@@ -285,6 +285,37 @@ def late_applications(postings: DataFrame) -> DataFrame:
     return dated.withColumn("category", category).where(F.col("category").isNotNull()).distinct()
 
 
+def sector_funnel_by_status(postings: DataFrame) -> DataFrame:
+    """Per sector, the shares of applications before publication, while the advert is active, and after it closed."""
+    published = epoch_date("adverts.publicationDateTime").alias("published")
+    apps = applications(postings, ["sector", published, F.col("adverts.activeDays").alias("active_days")]).withColumn(
+        "applied", epoch_date("app.applicationDate")
+    )
+    dated = apps.dropna(subset=["sector", "published", "active_days", "applied"])
+    before = F.col("applied") < F.col("published")
+    closed = ~before & (F.col("applied") >= F.date_add("published", F.col("active_days")))
+    return dated.groupBy("sector").agg(
+        F.count("*").alias("applications"),
+        (F.count_if(before) / F.count("*")).alias("share_before"),
+        (F.count_if(~before & ~closed) / F.count("*")).alias("share_active"),
+        (F.count_if(closed) / F.count("*")).alias("share_closed"),
+    )
+
+
+def time_to_fill_by_company(postings: DataFrame) -> DataFrame:
+    """Per company, its adverts and the lower median of their days from first publication to last application."""
+    dates = F.transform(F.filter("applicants", complete_person), lambda a: epoch_date(a["applicationDate"]))
+    adverts = (
+        postings.select("company", F.col("adverts.id").alias("advert_id"), epoch_date("adverts.publicationDateTime").alias("published"), F.array_max(dates).alias("applied"))
+        .dropna(subset=["company", "advert_id"])
+        .groupBy("company", "advert_id")
+        .agg(F.datediff(F.max("applied"), F.min("published")).alias("days"))
+        .where(F.col("days").isNotNull())
+    )
+    counts = adverts.groupBy("company").agg(F.count("*").alias("adverts"))
+    return counts.join(lower_median(adverts, ["company"], "days", "median_days"), "company")
+
+
 def status_mix_by_company(postings: DataFrame) -> DataFrame:
     """Distinct advert ids per company by status class: active, inactive, other (null included)."""
     rows = postings.where(F.col("company").isNotNull() & F.col("adverts.id").isNotNull())
@@ -485,3 +516,5 @@ applicant_sector_switches_job = _postings_job(applicant_sector_switches)
 first_application_per_applicant_job = _postings_job(first_application_per_applicant)
 applicant_skill_breadth_job = _postings_job(applicant_skill_breadth)
 sector_monthly_summary_job = _postings_job(sector_monthly_summary)
+sector_funnel_by_status_job = _postings_job(sector_funnel_by_status)
+time_to_fill_by_company_job = _postings_job(time_to_fill_by_company)
