@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiring_mart.llm.files import attempt_name, coalesced, open_store
-from hiring_mart.llm.tokens import encode_documents, tokenizer_file
+from hiring_mart.llm.tokens import encode_documents, id_width, tokenizer_file
 from hiring_mart.llm.work import id_and_text, new_folder, read_documents, stored
 
 BUCKET_KEYS = 50_000
@@ -80,8 +80,8 @@ class PerfectHash:
         ])
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer: str, id_width: int = 2) -> DataFrame:
-    """Encodes all texts into shards under ``folder``.
+def write_shards(docs: DataFrame, folder: str, tokenizer: str, width: int) -> DataFrame:
+    """Encodes all texts into shards under ``folder``, ``width`` bytes an id.
 
     Returns the stored manifest: one row per document with its shard's file,
     shard number, offset in ids, and count of ids. Texts are dealt out by
@@ -99,7 +99,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, id_width: int = 2
             for batch in batches:
                 ids_of = encode_documents(batch["text"].tolist(), tokenizer)
                 counts = np.array([len(x) // 4 for x in ids_of], dtype=np.int64)
-                out.write(np.frombuffer(b"".join(ids_of), dtype="<u4").astype(f"<u{id_width}").tobytes())
+                out.write(np.frombuffer(b"".join(ids_of), dtype="<u4").astype(f"<u{width}").tobytes())
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"], "file": name, "shard": shard,
                     "offset": at + np.cumsum(counts) - counts, "tokens": counts,
@@ -154,7 +154,7 @@ def look_up(keys: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def read_ids(places: DataFrame, files: DataFrame, folder: str, id_width: int = 2) -> DataFrame:
+def read_ids(places: DataFrame, files: DataFrame, folder: str, width: int) -> DataFrame:
     """Reads the ids at each place back and returns them packed as unsigned 32-bit.
 
     Places are sorted within a shard and near ones share a read.
@@ -167,11 +167,11 @@ def read_ids(places: DataFrame, files: DataFrame, folder: str, id_width: int = 2
             for file, rows in batch.groupby("file", sort=False):
                 if file != name:
                     name, source = file, store.open_input_file(f"{path}/{file}")
-                starts, sizes = (rows["offset"] * id_width).tolist(), (rows["tokens"] * id_width).tolist()
+                starts, sizes = (rows["offset"] * width).tolist(), (rows["tokens"] * width).tolist()
                 for at, size, first, end in coalesced(list(zip(starts, sizes, strict=True)), 64 << 10, READ_BYTES):
                     got = source.read_at(size, at)
                     ids = [
-                        np.frombuffer(got[s - at : s - at + n], dtype=f"<u{id_width}").astype("<u4").tobytes()
+                        np.frombuffer(got[s - at : s - at + n], dtype=f"<u{width}").astype("<u4").tobytes()
                         for s, n in zip(starts[first:end], sizes[first:end], strict=True)
                     ]
                     some = rows.iloc[first:end]
@@ -180,7 +180,9 @@ def read_ids(places: DataFrame, files: DataFrame, folder: str, id_width: int = 2
                         "n_tokens": [len(x) // 4 for x in ids], "ids_crc32": [zlib.crc32(x) for x in ids],
                     })
 
-    located = places.join(files, "shard").repartition("shard").sortWithinPartitions("shard", "offset")
+    # Places are small and what they point to is not, so the number of tasks is stated.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    located = places.join(files, "shard").repartition(tasks, "shard").sortWithinPartitions("shard", "offset")
     return located.mapInPandas(read, "doc_id long, shard long, offset long, n_tokens long, ids_crc32 long")
 
 
@@ -190,13 +192,14 @@ def token_shards(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     Returns per document its place among all ids, its count of ids and their
     checksum, all taken from the files.
     """
-    manifest = write_shards(docs, folder, tokenizer)
+    width = id_width(tokenizer)
+    manifest = write_shards(docs, folder, tokenizer, width)
     index = build_index(manifest)
     # One row per shard; their number is the write's number of tasks.
     totals = manifest.groupBy("shard", "file").agg(F.sum("tokens").alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     files = totals.select("shard", "file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    read = read_ids(look_up(manifest, index), files.select("shard", "file"), folder)
+    read = read_ids(look_up(manifest, index), files.select("shard", "file"), folder, width)
     return read.join(files.select("shard", "before"), "shard").select(
         "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -3,7 +3,8 @@
 Byte-level and word-level BPE never merge across a single space that stands
 between two visible characters, so a text's ids are its space-separated pieces'
 ids joined together. Each Python worker therefore encodes a piece once and
-remembers its ids as packed bytes.
+remembers its ids as packed bytes. A text that spells a special token, such as
+an end mark, is encoded as a whole, as the library takes such a string out first.
 """
 
 from __future__ import annotations
@@ -28,12 +29,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_width(path: str) -> int:
+    """The bytes that every id of a vocabulary file fits in: 2 or 4."""
+    from tokenizers import Tokenizer
+
+    return 2 if max(Tokenizer.from_file(path).get_vocab().values(), default=0) < 1 << 16 else 4
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering pieces.
 
     ``memory`` bounds the pieces remembered; beyond it the memory starts
-    afresh, which costs time and changes nothing else. Strings that spell a
-    special token are ordinary text.
+    afresh, which costs time and changes nothing else.
     """
 
     def __init__(self, path: str, memory: int = 600_000):
@@ -41,7 +48,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         (self._separator_id,) = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._memory = memory
         self._known: dict = {}
@@ -62,6 +69,9 @@ class PieceEncoder:
             self._known.clear()
         known, rows, unseen = self._known.get, [], {}
         for text in texts:
+            if any(token in text for token in self._special):
+                rows.append((None, (), ()))
+                continue
             parts = text.split(" ")
             parts[0] = (parts[0],)
             ids = list(map(known, parts))
@@ -72,6 +82,9 @@ class PieceEncoder:
         self._learn(unseen)
         out = []
         for text, (ids, gaps, parts) in zip(texts, rows, strict=True):
+            if ids is None:
+                out.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes())
+                continue
             for i, part in zip(gaps, parts, strict=True):
                 ids[i] = known(part)
             try:

@@ -122,8 +122,7 @@ def test_deep_shallow_order():
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(file):
     tokenizer = Tokenizer.from_file(os.path.join(VOCABULARY, file))
-    tokenizer.encode_special_tokens = True
-    some = [t or "" for t in texts().values()] + ["a  b", " a", "a ", "don't 's", "x\n y", "ΑΣ. σΣ", "10 0 007 a0"]
+    some = [t or "" for t in texts().values()] + ["a  b", " a", "a ", "don't 's", "x\n y", "ΑΣ. σΣ", "10 0 007 a0", "a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>y z"]
     packed = PieceEncoder(os.path.join(VOCABULARY, file)).encode(some)
     assert [np.frombuffer(p, "<u4").tolist() for p in packed] == [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
 
@@ -151,7 +150,6 @@ def test_plan_uses_every_piece():
 def test_token_shards_round_trip(docs, nothing, tmp_path):
     path = os.path.join(VOCABULARY, "byte_bpe_50k.json")
     tokenizer, at, expected = Tokenizer.from_file(path), 0, {}
-    tokenizer.encode_special_tokens = True
     for i, t in sorted(texts().items()):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], dtype="<u4")
         expected[i] = (at, len(ids), zlib.crc32(ids.tobytes()))
