@@ -102,7 +102,16 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     sequences from the first on, so many in each, side by side from the offset.
     Every step uses up some length or repeats a filling as often as it can, so
     the plan stays small however many pieces there are.
+
+    Exact fillings come first. With few pieces they can use up those that the
+    rest would have needed, so a plan of best fits alone is made too, and taken
+    where it needs fewer sequences.
     """
+    return min((_plan(counts, capacity, exact) for exact in (True, False)), key=lambda plan: plan[1])[0]
+
+
+def _plan(counts: dict[int, int], capacity: int, exact: bool) -> tuple[list[tuple[int, int, int, int, int, int]], int]:
+    """The rows of one plan and its number of sequences."""
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -121,7 +130,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
             offset += x * n
         sequences += times
 
-    for longest in range(capacity, 0, -1):
+    for longest in range(capacity, 0, -1) if exact else ():
         while left[longest] > 0:
             left[longest] -= 1
             rest = [] if longest == capacity else exact_complement(left, capacity - longest)
@@ -135,7 +144,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
             rest = best_fit(left, capacity - longest)
             left[longest] += 1
             place([longest, *rest])
-    return rows
+    return rows, sequences
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
