@@ -7,7 +7,7 @@ its longest proper suffix, by a divergence test, and if that suffix is in the
 tree. Each state's distribution is smoothed with that of the next shorter one,
 and a text is scored by the longest context in the tree at every place.
 
-The tree's levels are tables, so it grows with the training texts. A place's
+The tree grows with the training texts, branch by branch, each in one task. A place's
 score depends on its gram alone, the symbol there and ``DEPTH`` before it. Each
 distinct gram is scored once; the most frequent are looked up in memory, the
 others are joined by key.
@@ -40,6 +40,12 @@ SMOOTHING = 20.0
 COMMON_SHARE = 1e-5
 #: Grams that are looked up in memory, at most.
 COMMON_GRAMS = 4_000_000
+#: Distinct grams that a task holds back while it counts, to send each once.
+HELD_GRAMS = 1_500_000
+#: The length up to which contexts are held in memory as a whole; longer ones grow branch by branch.
+TOP = 2
+#: Grams that are scored together, on average.
+PACK_GRAMS = 500_000
 FOLDS, HELD_OUT = 7, 2
 _END = SYMBOLS - 1
 _SHARED = SYMBOLS - 2
@@ -86,60 +92,105 @@ def byte_symbols(docs: DataFrame) -> tuple[np.ndarray, int]:
 def count_grams(docs: DataFrame, symbol_of: np.ndarray) -> DataFrame:
     """(gram, n, places): how often each gram occurs in training texts, and in all."""
 
+    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, places = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        return keys[new], np.add.reduceat(places[order], new)
+
+    def frame(keys: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"gram": keys >> 1, "n": places * (keys & 1), "places": places})
+
     def count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, held = [], 0
         for batch in rows:
             for training, some in batch.groupby("training"):
                 texts = [t.encode() for t in some["text"]]
-                grams = np.sort(np.concatenate([to_grams(texts[a:b], symbol_of)[0] for a, b in batches(texts)]))
-                new = np.flatnonzero(np.diff(grams, prepend=-1))
-                places = np.diff(new, append=len(grams))
-                yield pd.DataFrame({"gram": grams[new], "n": places * int(training), "places": places})
+                for a, b in batches(texts):
+                    keys = np.sort(to_grams(texts[a:b], symbol_of)[0]) << 1 | int(training)
+                    new = np.flatnonzero(np.diff(keys, prepend=-1))
+                    parts.append((keys[new], np.diff(new, append=len(keys))))
+                    held += len(new)
+                    if held > 2 * HELD_GRAMS:
+                        parts = [merge(parts)]
+                        held = len(parts[0][0])
+                        if held > HELD_GRAMS:
+                            yield frame(*parts[0])
+                            parts, held = [], 0
+        if parts:
+            yield frame(*merge(parts))
 
     counted = docs.select("text", "training").mapInPandas(count, "gram long, n long, places long")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("places").alias("places"))
 
 
-def grow_tree(grams: DataFrame, root: np.ndarray) -> list[DataFrame]:
-    """The tree's levels from length 1 on: (context, total, next), where next has the count of each symbol seen there."""
-    seen = grams.where("n > 0")
-    shorter = grams.sparkSession.createDataFrame([(s, float(p)) for s, p in enumerate(root)], "shorter long, p double")
-    levels = []
-    for length in range(1, DEPTH + 1):
-        counts = seen.groupBy((F.col("gram") % SYMBOLS ** (length + 1)).alias("gram")).agg(F.sum("n").cast("double").alias("n"))
-        # Only contexts whose suffix is in the tree find a row here.
-        rows = counts.withColumn("shorter", F.col("gram") % SYMBOLS**length).join(shorter, "shorter")
-        states = rows.groupBy(F.shiftright("gram", 6).alias("context")).agg(
-            F.sum("n").alias("total"),
-            F.sum(F.col("n") * F.log(F.col("n") / F.col("p"))).alias("gain"),
-            F.collect_list(F.struct((F.col("gram") % SYMBOLS).alias("symbol"), "n", "p")).alias("next"),
-        )
-        gain = F.col("gain") - F.col("total") * F.log("total")
-        states = stored(states.where((F.col("total") >= CONTEXT_COUNT) & (gain >= DIVERGENCE)).drop("gain"), "level")
-        levels.append(states.select("context", "total", F.map_from_arrays("next.symbol", "next.n").alias("next")))
-        shorter = states.select("context", "total", F.explode("next").alias("of")).select(
-            (F.col("context") * SYMBOLS + F.col("of.symbol")).alias("shorter"),
-            ((F.col("of.n") + SMOOTHING * F.col("of.p")) / (F.col("total") + SMOOTHING)).alias("p"),
-        )
-    return levels
+def grow_tree(grams: np.ndarray, n: np.ndarray, p: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of every gram's last symbol after its longest context in the tree, and whether that has the last length.
+
+    ``n`` counts the distinct ``grams`` in training texts and ``p`` is the probability after the context one shorter
+    than the first of ``lengths``, which is in the tree. All grams with the same context of the first length are needed.
+    """
+    # Symbols from the latest back make equal contexts with equal next symbols neighbours, at every length.
+    turned = np.zeros_like(grams)
+    for back in range(DEPTH + 1):
+        turned = turned << 6 | (grams >> (6 * back)) % SYMBOLS
+    rows = np.argsort(turned)
+    turned, p = turned[rows], p[rows]
+    out = np.empty_like(p)
+    inside = np.zeros(len(p), dtype=bool)
+    for length in lengths:
+        if len(rows) == 0:
+            break
+        key = turned >> (6 * (DEPTH - length))
+        new = np.flatnonzero(np.diff(key, prepend=-1))
+        times = np.add.reduceat(n[rows], new).astype(float)
+        before = p[new]
+        _, context = np.unique(key[new] % SYMBOLS**length, return_inverse=True)
+        total = np.bincount(context, weights=times)
+        gain = np.bincount(context, weights=times * np.log(np.maximum(times, 1) / before)) - total * np.log(np.maximum(total, 1))
+        kept = ((total >= CONTEXT_COUNT) & (gain >= DIVERGENCE))[context]
+        after = np.where(kept, (times + SMOOTHING * before) / (total[context] + SMOOTHING), before)
+        of_row = np.repeat(np.arange(len(new)), np.diff(new, append=len(rows)))
+        p = after[of_row]
+        out[rows] = p
+        stay = kept[of_row]
+        rows, turned, p = rows[stay], turned[stay], p[stay]
+    inside[rows] = True
+    return out, inside
 
 
 def score_grams(grams: DataFrame, shared_bytes: int) -> DataFrame:
-    """(gram, places, score): the natural logarithm of the last symbol's probability after the others."""
-    root = np.zeros(SYMBOLS)
-    for r in grams.groupBy((F.col("gram") % SYMBOLS).alias("symbol")).agg(F.sum("n").alias("n")).collect():
-        root[r["symbol"]] = r["n"]
+    """(gram, places, score): the natural logarithm of the last symbol's probability after the others.
+
+    The tree's top has at most ``SYMBOLS ** (TOP + 1)`` grams and grows first. Below it, the contexts that end in the
+    same ``TOP + 1`` symbols make a branch, which no other branch bears on; each has at most ``SYMBOLS ** (DEPTH - TOP)``
+    grams, whatever the size of the training texts.
+    """
+    counted = grams.groupBy((F.col("gram") % SYMBOLS ** (TOP + 1)).alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    top = counted.toPandas()
+    keys, n = top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    root = np.bincount(keys % SYMBOLS, weights=n, minlength=SYMBOLS)
     root = (root + 1) / (root.sum() + SYMBOLS)
-    symbol = F.col("gram") % SYMBOLS
-    scored = grams.select("gram", "places", F.get(F.array(*map(F.lit, root.tolist())), symbol.cast("int")).alias("p"))
-    for length, level in enumerate(grow_tree(grams, root), 1):
-        # Few contexts are that short, and each has many grams.
-        side = F.broadcast(level) if length <= 2 else level
-        n = F.coalesce(F.try_element_at("next", symbol), F.lit(0.0))
-        longer = (n + SMOOTHING * F.col("p")) / (F.col("total") + SMOOTHING)
-        scored = scored.withColumn("context", F.shiftright("gram", 6) % SYMBOLS**length).join(side, "context", "left")
-        scored = scored.select("gram", "places", F.coalesce(longer, "p").alias("p"))
-    spread = F.when(symbol == _SHARED, float(np.log(shared_bytes))).otherwise(0.0)
-    return scored.select("gram", "places", (F.log("p") - spread).alias("score"))
+    p, inside = grow_tree(keys, n, root[keys % SYMBOLS], range(1, TOP + 1))
+    probability, deeper = np.ones(SYMBOLS ** (TOP + 1)), np.zeros(SYMBOLS ** (TOP + 1), dtype=bool)
+    probability[keys], deeper[keys] = p, inside
+    shared = grams.sparkSession.sparkContext.broadcast((probability, deeper))
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        probability, deeper = shared.value
+        gram = rows["gram"].to_numpy()
+        above = gram % SYMBOLS ** (TOP + 1)
+        p = probability[above]
+        grows = deeper[above]
+        p[grows] = grow_tree(gram[grows], rows["n"].to_numpy()[grows], p[grows], range(TOP + 1, DEPTH + 1))[0]
+        spread = np.where(gram % SYMBOLS == _SHARED, np.log(shared_bytes), 0.0)
+        return pd.DataFrame({"gram": gram, "places": rows["places"], "score": np.log(p) - spread})
+
+    packs = int(top["kinds"].sum()) // PACK_GRAMS + 1
+    branch = F.shiftright("gram", 6) % SYMBOLS ** (TOP + 1)
+    packed = grams.withColumn("pack", F.pmod(F.xxhash64(branch), F.lit(packs)))
+    return packed.groupBy("pack").applyInPandas(score, "gram long, places long, score double")
 
 
 def most_frequent(grams: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +236,14 @@ def score_texts(docs: DataFrame, training: F.Column, common_grams: int = COMMON_
     common = counts.where(F.col("count") >= max(2, total * COMMON_SHARE)).orderBy("word").toPandas()
     shared = spark.sparkContext.broadcast((*most_frequent(grams, common_grams), common["word"].to_numpy(), common["count"].to_numpy()))
 
+    def rest(ids: np.ndarray, left: pd.DataFrame, kind: str) -> pd.DataFrame:
+        """What is not looked up in memory: one row per text and word or gram."""
+        left = left.groupby(["text", kind], sort=False).size().reset_index(name="times")
+        keys = {"word": None, "gram": None} | {kind: left[kind]}
+        return pd.DataFrame({
+            "doc_id": ids[left["text"]], **keys, "times": left["times"], "score": 0.0, "known": 0, "weight": 0.0
+        }).astype({"word": "Int64", "gram": "Int64"})
+
     def score(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, gram_scores, known, often = shared.value
         common, gram_scores = np.append(common, 2**62), np.append(gram_scores, 0.0)
@@ -192,37 +251,26 @@ def score_texts(docs: DataFrame, training: F.Column, common_grams: int = COMMON_
         known, weight = np.append(known.view(np.uint64)[order], np.uint64(2**64 - 1)), np.append(np.log10(often[order] + 1.0), 0)
         for batch in rows:
             texts = [t.encode() for t in batch["text"]]
-            ids = batch["doc_id"].to_numpy()
-            words, at = hashed_words(texts)
-            text_of = np.repeat(np.arange(len(texts)), np.diff(at))
-            place = np.searchsorted(known, words)
-            found = known[place] == words
-            tree_scores = [np.zeros(0)]
             for a, b in batches(texts):
+                ids = batch["doc_id"].to_numpy()[a:b]
+                words, at = hashed_words(texts[a:b])
+                text_of = np.repeat(np.arange(b - a), np.diff(at))
+                place = np.searchsorted(known, words)
+                found = known[place] == words
                 grams, starts = to_grams(texts[a:b], symbol_of)
                 distinct, which = np.unique(grams, return_inverse=True)
                 at_gram = np.searchsorted(common, distinct)
                 held = common[at_gram] == distinct
-                tree_scores.append(np.add.reduceat(np.where(held, gram_scores[at_gram], 0.0)[which], starts))
-                if not held.all():
-                    other = np.flatnonzero(~held[which])
-                    left = pd.DataFrame({"text": np.searchsorted(starts, other, side="right") - 1 + a, "gram": grams[other]})
-                    left = left.groupby(["text", "gram"], sort=False).size().reset_index(name="times")
-                    yield pd.DataFrame({
-                        "doc_id": ids[left["text"]], "word": None, "gram": left["gram"].astype("Int64"), "times": left["times"],
-                        "score": 0.0, "known": 0, "weight": 0.0,
-                    }).astype({"word": "Int64"})
-            yield pd.DataFrame({
-                "doc_id": ids, "word": None, "gram": None, "times": np.diff(at) + 1, "score": np.concatenate(tree_scores),
-                "known": np.bincount(text_of[found], minlength=len(ids)),
-                "weight": np.bincount(text_of[found], weights=weight[place[found]], minlength=len(ids)),
-            }).astype({"word": "Int64", "gram": "Int64"})
-            rare = pd.DataFrame({"text": text_of[~found], "word": words[~found].view(np.int64)})
-            rare = rare.groupby(["text", "word"], sort=False).size().reset_index(name="times")
-            yield pd.DataFrame({
-                "doc_id": ids[rare["text"]], "word": rare["word"].astype("Int64"), "gram": None, "times": rare["times"],
-                "score": 0.0, "known": 0, "weight": 0.0,
-            }).astype({"gram": "Int64"})
+                yield pd.DataFrame({
+                    "doc_id": ids, "word": None, "gram": None, "times": np.diff(at) + 1,
+                    "score": np.add.reduceat(np.where(held, gram_scores[at_gram], 0.0)[which], starts),
+                    "known": np.bincount(text_of[found], minlength=len(ids)),
+                    "weight": np.bincount(text_of[found], weights=weight[place[found]], minlength=len(ids)),
+                }).astype({"word": "Int64", "gram": "Int64"})
+                other = np.flatnonzero(~held[which])
+                left = pd.DataFrame({"text": np.searchsorted(starts, other, side="right") - 1, "gram": grams[other]})
+                yield rest(ids, left, "gram")
+                yield rest(ids, pd.DataFrame({"text": text_of[~found], "word": words[~found].view(np.int64)}), "word")
 
     scored = stored(
         docs.mapInPandas(score, "doc_id long, word long, gram long, times long, score double, known long, weight double"), "scored"

@@ -3,6 +3,7 @@
 All texts are made up: random words, with copies, edits, insults and notices planted.
 """
 
+import functools
 import hashlib
 import math
 import os
@@ -22,7 +23,7 @@ from hiring_mart.llm.packing import pack_documents, plan_sequences
 from hiring_mart.llm.repeated_passages import without_repeats
 from hiring_mart.llm.similarity_join import near_duplicates
 from hiring_mart.llm.suffix_sort import deep_shallow_order
-from hiring_mart.llm.suffix_tree_lm import score_texts
+from hiring_mart.llm.suffix_tree_lm import CONTEXT_COUNT, DEPTH, DIVERGENCE, SMOOTHING, score_texts
 from hiring_mart.llm.token_shards import token_shards
 from hiring_mart.llm.tokens import PieceEncoder
 from hiring_mart.llm.toxicity import score_documents, train
@@ -201,6 +202,45 @@ def test_language_model_counts_and_probabilities(docs, nothing):
     assert score_texts(nothing.select("doc_id", "text"), training).count() == 0
 
 
+def test_language_model_scores_by_the_longest_context_in_the_tree(spark):
+    """Against a tree of dictionaries, whose contexts are tuples of symbols."""
+    # What follows "bbbb" depends on the letter before it.
+    distant = {900 + i: "".join(random.Random(i).choices(["abbbbc", "dbbbbe"], k=100)) for i in range(6)}
+    made_up = {i: t or "" for i, t in texts().items()} | distant
+    rows = score_texts(spark.createDataFrame([*made_up.items()], "doc_id long, text string"), F.col("doc_id") % 3 != 0).collect()
+    raw = {i: t.encode().lower() for i, t in made_up.items()}
+    often = Counter(b for i, t in raw.items() if i % 3 for b in t)
+    assert len(often) < 62  # so that every byte seen in training has a symbol of its own
+    padded = {i: [10] * DEPTH + [b if b in often else "other" for b in t] + ["end"] for i, t in raw.items()}
+    after: dict[tuple, Counter] = {}
+    for i, t in padded.items():
+        for at in range(DEPTH, len(t)) if i % 3 else ():
+            for length in range(DEPTH + 1):
+                after.setdefault(tuple(t[at - length : at]), Counter())[t[at]] += 1
+    total, others = sum(after[()].values()), 256 - len(often)
+
+    def probability(context: tuple, symbol) -> float:
+        if not context:
+            return (after[()][symbol] + 1) / (total + 64)
+        if not kept(context):
+            return probability(context[1:], symbol)
+        n = after[context]
+        return (n[symbol] + SMOOTHING * probability(context[1:], symbol)) / (sum(n.values()) + SMOOTHING)
+
+    @functools.cache
+    def kept(context: tuple) -> bool:
+        n = after.get(context, Counter())
+        if sum(n.values()) < CONTEXT_COUNT or (len(context) > 1 and not kept(context[1:])):
+            return False
+        return sum(c * math.log(c / sum(n.values()) / probability(context[1:], x)) for x, c in n.items()) >= DIVERGENCE
+
+    for r in rows:
+        t = padded[r["doc_id"]]
+        each = [probability(tuple(t[at - DEPTH : at]), t[at]) / (others if t[at] == "other" else 1) for at in range(DEPTH, len(t))]
+        assert r["score"] == pytest.approx(sum(map(math.log10, each)))
+    assert max(len(c) for c in after if c and kept(c)) == 5
+
+
 def test_language_model_learns_rare_contexts_in_large_corpora(spark):
     # Made-up text: 24 million bytes of filler around 60 texts in which "qz" always leads to "x".
     filler = spark.range(2400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("lorem ba "), 1111).alias("text"))
