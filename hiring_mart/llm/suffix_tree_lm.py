@@ -49,6 +49,8 @@ PACK_GRAMS = 500_000
 FOLDS, HELD_OUT = 7, 2
 _END = SYMBOLS - 1
 _SHARED = SYMBOLS - 2
+#: What a row of the scored texts stands for.
+_TEXT, _WORD, _GRAM = 0, 1, 2
 
 
 def to_symbols(texts: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,7 +196,7 @@ def score_grams(grams: DataFrame, shared_bytes: int) -> DataFrame:
 
 
 def most_frequent(grams: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` of the most frequent grams, sorted, and their scores."""
+    """At most ``limit`` of the most frequent grams, sorted, and their scores; then an entry for all others, without a score."""
     step = F.floor(4 * F.log2("places"))
     least, held = 0, 0
     for r in sorted(grams.groupBy(step.alias("step")).agg(F.count("*").alias("n")).collect(), reverse=True):
@@ -205,7 +207,7 @@ def most_frequent(grams: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]
     table = grams.where(step >= least).select("gram", "score").toArrow()
     gram, score = (table.column(c).to_numpy() for c in ("gram", "score"))
     order = np.argsort(gram)
-    return gram[order], score[order]
+    return np.append(gram[order], 2**62), np.append(score[order], 0.0)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -233,22 +235,22 @@ def score_texts(docs: DataFrame, training: F.Column, common_grams: int = COMMON_
     ends = train.count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, kinds = words + ends, distinct + (ends > 0)
-    common = counts.where(F.col("count") >= max(2, total * COMMON_SHARE)).orderBy("word").toPandas()
-    shared = spark.sparkContext.broadcast((*most_frequent(grams, common_grams), common["word"].to_numpy(), common["count"].to_numpy()))
-
-    def rest(ids: np.ndarray, left: pd.DataFrame, kind: str) -> pd.DataFrame:
-        """What is not looked up in memory: one row per text and word or gram."""
-        left = left.groupby(["text", kind], sort=False).size().reset_index(name="times")
-        keys = {"word": None, "gram": None} | {kind: left[kind]}
-        return pd.DataFrame({
-            "doc_id": ids[left["text"]], **keys, "times": left["times"], "score": 0.0, "known": 0, "weight": 0.0
-        }).astype({"word": "Int64", "gram": "Int64"})
+    common = counts.where(F.col("count") >= max(2, total * COMMON_SHARE)).toPandas()
+    word, often = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
+    order = np.argsort(word)
+    # The last entry of each table stands for everything that the table lacks.
+    shared = spark.sparkContext.broadcast((
+        *most_frequent(grams, common_grams),
+        np.append(word[order], np.uint64(2**64 - 1)), np.append(np.log10(often[order] + 1.0), 0.0),
+    ))
+
+    def rows_of(ids: np.ndarray, kind: int, key, times, score=0.0, known=0, weight=0.0) -> pd.DataFrame:
+        return pd.DataFrame(
+            {"doc_id": ids, "kind": kind, "key": key, "times": times, "score": score, "known": known, "weight": weight}
+        )
 
     def score(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, gram_scores, known, often = shared.value
-        common, gram_scores = np.append(common, 2**62), np.append(gram_scores, 0.0)
-        order = np.argsort(known.view(np.uint64))
-        known, weight = np.append(known.view(np.uint64)[order], np.uint64(2**64 - 1)), np.append(np.log10(often[order] + 1.0), 0)
+        common, gram_scores, known, weight = shared.value
         for batch in rows:
             texts = [t.encode() for t in batch["text"]]
             for a, b in batches(texts):
@@ -261,36 +263,36 @@ def score_texts(docs: DataFrame, training: F.Column, common_grams: int = COMMON_
                 distinct, which = np.unique(grams, return_inverse=True)
                 at_gram = np.searchsorted(common, distinct)
                 held = common[at_gram] == distinct
-                yield pd.DataFrame({
-                    "doc_id": ids, "word": None, "gram": None, "times": np.diff(at) + 1,
-                    "score": np.add.reduceat(np.where(held, gram_scores[at_gram], 0.0)[which], starts),
-                    "known": np.bincount(text_of[found], minlength=len(ids)),
-                    "weight": np.bincount(text_of[found], weights=weight[place[found]], minlength=len(ids)),
-                }).astype({"word": "Int64", "gram": "Int64"})
+                yield rows_of(
+                    ids, _TEXT, 0, np.diff(at) + 1,
+                    np.add.reduceat(np.where(held, gram_scores[at_gram], 0.0)[which], starts),
+                    np.bincount(text_of[found], minlength=len(ids)),
+                    np.bincount(text_of[found], weights=weight[place[found]], minlength=len(ids)),
+                )
+                # What the tables lack is joined by key.
                 other = np.flatnonzero(~held[which])
-                left = pd.DataFrame({"text": np.searchsorted(starts, other, side="right") - 1, "gram": grams[other]})
-                yield rest(ids, left, "gram")
-                yield rest(ids, pd.DataFrame({"text": text_of[~found], "word": words[~found].view(np.int64)}), "word")
+                yield rows_of(ids[np.searchsorted(starts, other, side="right") - 1], _GRAM, grams[other], 1)
+                yield rows_of(ids[text_of[~found]], _WORD, words[~found].view(np.int64), 1)
 
     scored = stored(
-        docs.mapInPandas(score, "doc_id long, word long, gram long, times long, score double, known long, weight double"), "scored"
+        docs.mapInPandas(score, "doc_id long, kind int, key long, times long, score double, known long, weight double"), "scored"
     )
     rare = (
-        scored.where("word is not null")
-        .select("doc_id", "word", "times")
+        scored.where(F.col("kind") == _WORD)
+        .select("doc_id", F.col("key").alias("word"))
         .join(counts, "word")
         .groupBy("doc_id")
-        .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("count") + 1.0)).alias("more_weight"))
+        .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_weight"))
     )
     rare_grams = (
-        scored.where("gram is not null")
-        .select("doc_id", "gram", "times")
+        scored.where(F.col("kind") == _GRAM)
+        .select("doc_id", F.col("key").alias("gram"))
         .join(grams.select("gram", F.col("score").alias("each")), "gram")
         .groupBy("doc_id")
-        .agg(F.sum(F.col("times") * F.col("each")).alias("more_score"))
+        .agg(F.sum("each").alias("more_score"))
     )
     zero = F.lit(0)
-    return scored.where("word is null and gram is null").join(rare, "doc_id", "left").join(rare_grams, "doc_id", "left").select(
+    return scored.where(F.col("kind") == _TEXT).join(rare, "doc_id", "left").join(rare_grams, "doc_id", "left").select(
         "doc_id",
         F.col("times").alias("n_tokens"),
         (F.col("known") + F.coalesce("more", zero) + (1 if ends else 0)).alias("n_known"),
