@@ -24,11 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiring_mart.llm.graph import connected_components
-from hiring_mart.llm.words import mix, shingle_sets
+from hiring_mart.llm.words import batches, mix, shingle_sets
 from hiring_mart.llm.work import id_and_text, read_documents, stored
 
 PERCENT = 75
@@ -39,6 +40,8 @@ SHARED = 2
 LED = 7
 #: First shingles in which similar sets agree, at least, of ``TOKENS * ROWS``.
 AGREED = 74
+#: Texts whose shingles are compared at a time take about so many bytes.
+COMPARED_BYTES = 4 << 20
 BROADCAST_IDS = 1_000_000
 BROADCAST_FIRSTS = 200_000
 _ORDERS = np.random.default_rng(75).integers(0, 2**31, (TOKENS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -61,20 +64,22 @@ def set_tokens(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
 def shingled(docs: DataFrame) -> DataFrame:
     """Per document the size of its shingle set, a digest of the set, its tokens and the bytes of its first shingles."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets([t.encode() for t in batch.column("text").to_pylist()])
-            tokens = [set_tokens(s) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([t for t, _ in tokens], pa.list_(pa.int64())),
-                    pa.array([f for _, f in tokens], pa.binary()),
-                ],
-                names=["doc_id", "n_shingles", "digest", "tokens", "firsts"],
-            )
+    def shingle(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            texts = [t.encode() for t in batch.column("text").to_pylist()]
+            for a, b in batches(texts):
+                sets = shingle_sets(texts[a:b])
+                tokens = [set_tokens(s) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(a, b - a),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                        pa.array([t for t, _ in tokens], pa.list_(pa.int64())),
+                        pa.array([f for _, f in tokens], pa.binary()),
+                    ],
+                    names=["doc_id", "n_shingles", "digest", "tokens", "firsts"],
+                )
 
     return id_and_text(docs).mapInArrow(
         shingle, "doc_id long, n_shingles long, digest binary, tokens array<long>, firsts binary"
@@ -108,21 +113,25 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     texts = stored(id_and_text(docs).join(side, "doc_id"), "texts")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 4000):
-                rows = batch.iloc[at : at + 4000]
-                texts = pd.unique(pd.concat([rows["a_text"], rows["b_text"]]))
+    def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            sizes = pc.add(pc.binary_length(batch.column("a_text")), pc.binary_length(batch.column("b_text"))).to_numpy()
+            part = np.cumsum(sizes.astype(np.int64)) // COMPARED_BYTES
+            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=part[-1] + 1)) if len(part) else part
+            for start, end in zip(cuts, cuts[1:]):
+                some = batch.slice(start, end - start)
+                x_texts, y_texts = some.column("a_text").to_pylist(), some.column("b_text").to_pylist()
+                texts = list({*x_texts, *y_texts})
                 sets = dict(zip(texts, shingle_sets([t.encode() for t in texts]), strict=True))
                 keep = []
-                for x, y in zip(rows["a_text"].map(sets.get), rows["b_text"].map(sets.get), strict=True):
+                for x, y in zip(map(sets.get, x_texts), map(sets.get, y_texts), strict=True):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(both > 0 and 100 * both >= PERCENT * (len(x) + len(y) - both))
-                yield rows.loc[keep, ["a", "b"]]
+                yield some.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     with_a = pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
-    return stored(with_b.mapInPandas(compare, "a long, b long"), "links")
+    return stored(with_b.mapInArrow(compare, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
