@@ -18,7 +18,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiring_mart.functions.epoch import epoch_date
@@ -202,13 +202,15 @@ def job_skill_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def applicant_identity_resolution(postings: DataFrame, max_year_gap: int = 1) -> DataFrame:
     """Applicant records resolved into persons.
 
-    A record is a complete (firstName, lastName, age, application date).
-    Names are compared loosely (Unicode normal form, case folded, blanks
-    collapsed, accents removed), which merges spelling variants; the birth
-    year is the application year minus the age. Within one loose name,
-    records whose estimated birth years chain with gaps of at most
-    ``max_year_gap`` are one person, which merges birthdays (one person aged
-    a year more) and keeps namesakes of different generations apart.
+    A record is a complete (firstName, lastName, age) with the birth year that
+    its application date suggests, the application year minus the age. Names are
+    compared loosely (Unicode normal form, case folded, blanks collapsed, accents
+    removed), which merges spelling variants. One person's suggested years differ
+    by at most ``max_year_gap``, as some applications come before the birthday and
+    some after it. Within one loose name, a person takes the earliest year that is
+    left and those within the gap after it, so namesakes never chain together over
+    the years. Without a usable date nothing but name and age can be compared: such
+    records have no birth year, and those of equal loose name and age are one person.
     """
     apps = applications(postings)
     records = apps.select(
@@ -216,7 +218,7 @@ def applicant_identity_resolution(postings: DataFrame, max_year_gap: int = 1) ->
         F.col("app.lastName").alias("lastName"),
         F.col("app.age").alias("age"),
         (F.year(epoch_date("app.applicationDate")) - F.col("app.age")).alias("birth_year"),
-    ).where(F.col("birth_year").isNotNull())
+    )
     records = records.groupBy("firstName", "lastName", "age", "birth_year").agg(F.count(F.lit(1)).alias("applications"))
     names = records.select("firstName", "lastName").distinct().select(
         "firstName",
@@ -225,17 +227,20 @@ def applicant_identity_resolution(postings: DataFrame, max_year_gap: int = 1) ->
         normal_person_name("lastName").alias("last_key"),
     )
     keyed = records.join(names, ["firstName", "lastName"])
-    # Chain the distinct birth years of each loose name (at most a few hundred
-    # per name however many records share it), then map records to chains.
-    years = keyed.select("first_key", "last_key", "birth_year").distinct()
-    order = Window.partitionBy("first_key", "last_key").orderBy("birth_year")
-    gap = F.col("birth_year") - F.lag("birth_year").over(order)
-    chains = years.withColumn("new_person", F.when(gap.isNull() | (gap > max_year_gap), 1).otherwise(0)).withColumn(
-        "person_no", F.sum("new_person").over(order.rowsBetween(Window.unboundedPreceding, 0))
+
+    def with_next(firsts: Column, year: Column) -> Column:
+        apart = F.coalesce(year - F.try_element_at(firsts, F.lit(-1)) > max_year_gap, F.lit(True))
+        return F.when(apart, F.concat(firsts, F.array(year))).otherwise(firsts)
+
+    # A loose name has at most a few hundred distinct years, however many records share it.
+    years = keyed.groupBy("first_key", "last_key").agg(F.array_sort(F.collect_set("birth_year")).alias("years"))
+    persons = years.select(
+        "first_key", "last_key", F.aggregate("years", F.array().cast("array<int>"), with_next).alias("first_years")
     )
-    chained = keyed.join(chains.drop("new_person"), ["first_key", "last_key", "birth_year"])
-    person = F.sha2(F.concat_ws("\u0001", "first_key", "last_key", F.col("person_no").cast("string")), 256)
-    resolved = chained.withColumn("person_id", F.substring(person, 1, 16))
+    own = F.array_max(F.filter("first_years", lambda year: year <= F.col("birth_year")))
+    told_apart_by = F.coalesce(F.concat(F.lit("born "), own.cast("string")), F.concat(F.lit("aged "), F.col("age").cast("string")))
+    person = F.sha2(F.concat_ws("\u0001", "first_key", "last_key", told_apart_by), 256)
+    resolved = keyed.join(persons, ["first_key", "last_key"]).withColumn("person_id", F.substring(person, 1, 16))
     sizes = resolved.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("person_records"), F.sum("applications").alias("person_applications")
     )

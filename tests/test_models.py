@@ -74,8 +74,8 @@ def test_job_clusters_and_identities_cover_their_inputs(spark):
     for r in people:
         by_person.setdefault(r.person_id, []).append(r)
     for group in by_person.values():
-        years = sorted(r.birth_year for r in group)
-        assert all(b - a <= 1 for a, b in zip(years, years[1:]))
+        years = {r.birth_year for r in group}
+        assert years == {None} or max(years) - min(years) <= 1
         assert all(r.person_records == len(group) for r in group)
 
 
@@ -93,3 +93,18 @@ def test_identity_resolution_merges_variants_and_splits_generations(spark):
     ids = {(r.firstName, r.age): r.person_id for r in rows}
     assert ids[("José", 30)] == ids[("JOSE ", 31)]
     assert ids[("Jose", 70)] != ids[("José", 30)]
+
+
+def test_identity_resolution_keeps_undated_records_and_never_chains_years(spark):
+    from hiring_mart.schemas import POSTING_SCHEMA
+
+    # Made-up applicants: namesakes born in four years in a row, and two applications without a usable date.
+    apps = [("Ann", "Lee", ["SQL"], age, "1353880741") for age in (30, 31, 32, 33)]
+    apps += [("Ann", "Lee", ["SQL"], 30, "n/a"), ("ann", "LEE", None, 30, None)]
+    df = spark.createDataFrame([("j1", None, None, "Acme", "IT", "Analyst", "Oslo", apps)], POSTING_SCHEMA)
+    rows = models.applicant_identity_resolution(df).collect()
+    people = {}
+    for r in rows:
+        people.setdefault(r.person_id, []).append(r.birth_year)
+    assert sorted(sorted(years) for years in people.values() if None not in years) == [[1979, 1980], [1981, 1982]]
+    assert [years for years in people.values() if None in years] == [[None, None]]
