@@ -26,7 +26,8 @@ PASSAGE_WORDS = 51
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold of their language; all of them if nothing is labelled."""
     model = train(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    scored = score_documents(docs, model).join(docs.select("doc_id", "lang"), "doc_id")
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    scored = score_documents(docs, model).join(docs.select("doc_id", lang.alias("lang")), "doc_id")
     toxic = scored.where(is_toxic(model)).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
 
