@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, drop_toxic
 from hiring_mart.llm.decontamination import contaminated
 from hiring_mart.llm.license_scan import scan_licenses
 from hiring_mart.llm.packing import pack_documents, plan_sequences
@@ -285,3 +285,15 @@ def test_license_notices(spark):
     table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     found = {r["doc_id"]: set(filter(None, r["labels"].split(","))) for r in scan_licenses(table).collect()}
     assert [found[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_toxic_documents_go_without_a_language_column(spark, tmp_path):
+    # Made-up texts and labels; "zzslur" stands for an insult.
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 12) + (" zzslur you zzslur" if i % 2 else "")) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    table.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = drop_toxic(spark, table, str(tmp_path))
+    assert kept.columns == ["doc_id", "text"]
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert len(ids) > 140 and sum(i % 2 for i in ids) < 5
