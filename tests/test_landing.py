@@ -135,3 +135,11 @@ def test_values_anywhere_in_their_lines(spark):
 def test_line_mode_accepts_nothing_after_a_value(spark):
     rows = _made_up_lines()
     assert spark_rows(landing.stage_postings(_as_lines(spark, rows))) == Counter(_row(t) for t in ref.line_mode(rows))
+
+
+def test_very_long_strings_in_a_document(spark):
+    # Made up: far more characters, quotes and brackets than a pattern could match by recursion.
+    title = 'x, \\"[{' * 40_000
+    rows = [("long", i, value) for i, value in enumerate(["[", f'{{"id":"a", "title":"{title}"}},', '{"id":"b"}', "]"], 1)]
+    found = landing_objects(landing_values(_as_lines(spark, rows))).select("id", "title").collect()
+    assert {r["id"]: r["title"] for r in found} == {"a": title.replace("\\", ""), "b": None}
