@@ -20,7 +20,7 @@ from corpus_pipeline import cut_repeated_passages, drop_toxic
 from hiring_mart.llm.decontamination import contaminated
 from hiring_mart.llm.license_scan import scan_licenses
 from hiring_mart.llm.packing import pack_documents, plan_sequences
-from hiring_mart.llm.repeated_passages import without_repeats
+from hiring_mart.llm.repeated_passages import repeated_windows, without_repeats
 from hiring_mart.llm.similarity_join import near_duplicates
 from hiring_mart.llm.suffix_sort import deep_shallow_order
 from hiring_mart.llm.suffix_tree_lm import CONTEXT_COUNT, DEPTH, DIVERGENCE, SMOOTHING, score_texts
@@ -94,6 +94,17 @@ def test_repeated_passages(docs, nothing, group_contexts):
     assert without_repeats(nothing).count() == 0
 
 
+def test_contexts_that_share_ever_less_keep_one_range():
+    # Made up: each context leaves the common text one byte later than the one before, then goes its own way.
+    base = bytes(random.Random(3).choices(b"abcdefgh", k=700))
+    contexts = [base[: 450 + i] + b"%03d" % i + base[453 + i :] for i in range(200)]
+    found = repeated_windows(contexts, [300] * 200)
+    for i, one in enumerate(found):
+        others = {c[k : k + 400] for j, c in enumerate(contexts) if j != i for k in range(301)}
+        shared = [k for k in range(301) if contexts[i][k : k + 400] in others]
+        assert one == (shared[0], shared[-1])
+
+
 def test_pipeline_cuts_repeated_runs_of_51_words(spark, nothing):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(1, 6)))
