@@ -49,11 +49,12 @@ def standardize_postings(postings: DataFrame) -> DataFrame:
     Each distinct posting learns only the changes to its own texts, so that the
     vocabulary, which grows with the data, is never held in one place.
     """
-    # Copies of a posting share an identity, and so their changes.
-    rows = postings.select(*POSTING_COLUMNS).withColumn("_row", F.sha2(F.to_json(F.struct(*POSTING_COLUMNS)), 256))
-    texts = rows.select("_row", F.inline(F.array_distinct(_texts_of_row()))).distinct()
+    # Copies of a posting share an identity, and so their changes. Every text carries it, so it is kept short.
+    rows = postings.select(*POSTING_COLUMNS).withColumn("_row", F.unhex(F.md5(F.to_json(F.struct(*POSTING_COLUMNS)))))
+    texts = rows.select("_row", F.inline(F.array_distinct(_texts_of_row())))
     entry = F.struct(F.concat("field", F.lit(":"), "value").alias("key"), F.col("standard").alias("value"))
-    changes = texts.join(spelling_changes(postings), ["field", "value"]).groupBy("_row").agg(F.map_from_entries(F.collect_list(entry)).alias("_changes"))
+    # The texts of copies come several times, so the set of changes is taken.
+    changes = texts.join(spelling_changes(postings), ["field", "value"]).groupBy("_row").agg(F.map_from_entries(F.collect_set(entry)).alias("_changes"))
     joined = rows.join(changes, "_row", "left")
 
     def standard(field: str, value: Column) -> Column:

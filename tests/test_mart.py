@@ -12,7 +12,7 @@ from hiring_mart.functions.epoch import epoch_date, yyyymmdd
 from hiring_mart.plans import mart, reports, standardize
 from hiring_mart.plans.sql import reference_sql
 from hiring_mart.plans.warehouse import check_foreign_keys, conform_to_warehouse
-from hiring_mart.schemas import WAREHOUSE_TABLES
+from hiring_mart.schemas import POSTING_SCHEMA, WAREHOUSE_TABLES
 from hiring_mart.sources.storage import mart_root
 from hiring_mart.sources.tables import read_postings
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
@@ -126,3 +126,14 @@ def test_standard_spellings(spark):
     untouched = ["id", "adverts.id", "adverts.applyUrl", F.size("benefits"), "applicants.age", "applicants.applicationDate"]
     assert spark_rows(cleaned.select(*untouched)) == spark_rows(postings.select(*untouched))
     cleaned.unpersist()
+
+
+def test_copies_of_a_posting_share_its_changes(spark, capsys):
+    rows = [("1", " Acme"), ("1", " Acme"), ("2", "Acme"), ("3", "acme")]
+    postings = spark.createDataFrame([(i, None, None, c, None, None, None, None) for i, c in rows], POSTING_SCHEMA)
+    cleaned = standardize.standardize_postings(postings)
+    assert sorted((r.id, r.company) for r in cleaned.collect()) == [("1", "Acme"), ("1", "Acme"), ("2", "Acme"), ("3", "Acme")]
+    # Few texts change, so all of them are not shuffled once more only to drop those of copies.
+    capsys.readouterr()
+    cleaned.explain()
+    assert not re.search(r"hashpartitioning\(_row#\d+, field", capsys.readouterr().out)
