@@ -177,7 +177,9 @@ def skill_recommendation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def job_skill_clusters(postings: DataFrame, k: int = 12, min_skills: int = 1, seed: int = 5,
                        model_path: str | None = None) -> DataFrame:
     """Jobs grouped by the skills their applicants offer (k-means over TF-IDF skill vectors)."""
-    sets = job_skill_sets(postings, min_skills)
+    # Fitting, assigning and counting all read the skill sets, which are gathered once.
+    ensure_checkpoint_dir(postings.sparkSession)
+    sets = job_skill_sets(postings, min_skills).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="skills", outputCol="tf", numFeatures=1 << 14, binary=True),

@@ -108,3 +108,10 @@ def test_identity_resolution_keeps_undated_records_and_never_chains_years(spark)
         people.setdefault(r.person_id, []).append(r.birth_year)
     assert sorted(sorted(years) for years in people.values() if None not in years) == [[1979, 1980], [1981, 1982]]
     assert [years for years in people.values() if None in years] == [[None, None]]
+
+
+def test_skill_sets_are_gathered_once(spark):
+    clusters = models.job_skill_clusters(read_postings(spark, data_dir("sf0.001")), k=3)
+    assert clusters.count() > 0
+    # The result rests on the stored skill sets and does not read the postings again.
+    assert clusters.inputFiles() == []
