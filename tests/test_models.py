@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiring_mart.plans import models
+from hiring_mart.schemas import POSTING_SCHEMA
 from hiring_mart.sources.storage import mart_root
 from hiring_mart.sources.tables import read_postings
 from tests.conftest import data_dir
@@ -110,8 +111,11 @@ def test_identity_resolution_keeps_undated_records_and_never_chains_years(spark)
     assert [years for years in people.values() if None in years] == [[None, None]]
 
 
-def test_skill_sets_are_gathered_once(spark):
-    clusters = models.job_skill_clusters(read_postings(spark, data_dir("sf0.001")), k=3)
-    assert clusters.count() > 0
+def test_skill_sets_are_gathered_once(spark, tmp_path):
+    people = [("Ann", "Lee", [skill], 30, None) for skill in ("Java", "SQL", "Welding")]
+    rows = [(f"job {i}", None, None, None, None, None, None, [people[i % 3]]) for i in range(9)]
+    spark.createDataFrame(rows, POSTING_SCHEMA).write.parquet(f"{tmp_path}/postings.parquet")
+    clusters = models.job_skill_clusters(read_postings(spark, str(tmp_path)), k=3)
+    assert {r.id for r in clusters.collect()} == {r[0] for r in rows}
     # The result rests on the stored skill sets and does not read the postings again.
     assert clusters.inputFiles() == []
