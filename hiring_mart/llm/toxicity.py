@@ -2,10 +2,13 @@
 
 Words and their beginnings are hashed into embeddings; filters over one, two
 and three words in a row slide over the whole text, each keeps its strongest
-response, and a logistic layer turns those into a score. The network is trained
-with numpy on a bounded sample of labelled documents (``SAMPLE`` of each
-label). Thresholds are set per language on a part of the sample that the
-training did not see; the language is never an input of the score.
+response, and a logistic layer turns those into a score.
+
+The network learns from every labelled document that is not held out. They are
+passed over several times. In each pass every task trains a copy of the network
+on its own documents, and the copies are then averaged. Thresholds are set per
+language on a fifth of the labelled documents, which the training does not see;
+the language is never an input of the score.
 
 Null and empty texts get the score of a text without words. Without labels of
 both kinds every score is 0. An empty table gives an empty result.
@@ -13,7 +16,7 @@ both kinds every score is 0. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiring_mart.llm.words import _BLANK, batches, prefix_hashes, span_hashes
-from hiring_mart.llm.work import id_and_text, read_documents
+from hiring_mart.llm.work import id_and_text, read_documents, stored
 from hiring_mart.sources.tables import table_path
 
-SAMPLE = 2000
+#: Small tables are passed over until so many texts were seen, within these numbers of passes.
+TEXTS_SEEN = 100_000
+PASSES = (3, 12)
 BUCKETS = 1 << 16
 WIDTHS = (1, 2, 3)
 FOLDS = 5
@@ -101,18 +106,19 @@ class ConvolutionalClassifier:
             out.append(self._probability(self._pooled(*word_features(texts[first:end]))[0]))
         return np.concatenate(out)
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.01) -> None:
-        """Trains with Adam. Features seen in fewer than three texts share the embedding of padding."""
-        features = [word_features([t]) for t in texts]
-        seen = np.zeros(BUCKETS, dtype=np.int64)
-        for ids, _ in features:
-            seen[np.unique(ids)] += 1
+    def know(self, seen: np.ndarray) -> None:
+        """Takes in how many texts have each feature. Those in fewer than three share the embedding of padding."""
         self.known = np.append(np.where(seen >= 3, np.arange(BUCKETS), BUCKETS), BUCKETS).astype(np.int32)
-        rng = np.random.default_rng(self.seed)
+
+    def fit(self, groups: Iterable[tuple[list[bytes], np.ndarray]], turn: int = 0, batch: int = 32, rate: float = 0.01) -> int:
+        """Trains with Adam in one pass over groups of texts and their labels; returns the number of texts."""
+        rng = np.random.default_rng([self.seed, turn])
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        step = 0
-        for _ in range(epochs):
+        step = total = 0
+        for texts, labels in groups:
+            features = [word_features([t]) for t in texts]
             order = rng.permutation(len(texts))
+            total += len(texts)
             for at in range(0, len(order), batch):
                 some = order[at : at + batch]
                 gradient = self._gradient(
@@ -125,6 +131,7 @@ class ConvolutionalClassifier:
                     v += 0.001 * (g * g - v)
                     self.weights[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)
                 self.weights["embedding"][BUCKETS] = 0
+        return total
 
     def _gradient(self, ids: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         pooled, rows, cuts, responses = self._pooled(ids, counts)
@@ -145,39 +152,96 @@ class ConvolutionalClassifier:
                     np.add.at(out["embedding"], at[:, :, part], to_words)
         return out
 
-    def calibrate(self, scores: np.ndarray, labels: np.ndarray, langs: np.ndarray) -> None:
-        """Per language, the threshold with the fewest errors; 0.5 where labels of a kind are missing."""
-        for lang in np.unique(langs):
-            own, truth = scores[langs == lang], labels[langs == lang]
-            if 0 < truth.sum() < len(truth):
-                options = np.append((np.sort(own)[1:] + np.sort(own)[:-1]) / 2, 0.5)
-                wrong = np.array([((own >= t) != truth).sum() for t in options])
-                best = options[wrong == wrong.min()]
-                self.thresholds[str(lang)] = float(best[np.abs(best - 0.5).argmin()])
+    def calibrate(self, lang: str, scores: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> None:
+        """Sets a language's threshold to the one with the fewest errors, if it has labels of both kinds.
+
+        ``clean`` and ``toxic`` count the texts at each of the ascending scores.
+        """
+        if clean.sum() and toxic.sum():
+            options = np.append((scores[1:] + scores[:-1]) / 2, 0.5)
+            at = np.searchsorted(scores, options)
+            wrong = np.append(0, np.cumsum(toxic))[at] + clean.sum() - np.append(0, np.cumsum(clean))[at]
+            best = options[wrong == wrong.min()]
+            self.thresholds[lang] = float(best[np.abs(best - 0.5).argmin()])
+
+
+def _summed(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The arrays that each task makes of its rows, added up over all tasks."""
+
+    def emit(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, array in of_task(batches_).items():
+            yield pa.RecordBatch.from_pydict({"name": [name], "value": [array.astype(np.float32).tobytes()]})
+
+    def add(one: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return {k: one.get(k, 0) + other.get(k, 0) for k in one | other}
+
+    parts = rows.mapInArrow(emit, "name string, value binary").rdd
+    return parts.map(lambda r: {r["name"]: np.frombuffer(r["value"], dtype=np.float32)}).treeReduce(add)
+
 
+def _labelled(batches_: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    for batch in batches_:
+        yield [t.encode() for t in batch.column("text").to_pylist()], batch.column("toxic").to_numpy()
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ConvolutionalClassifier | None:
-    """A classifier from at most ``sample`` training documents of each label, or None without both labels.
+
+def _text_counts(batches_: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """In how many texts each feature is."""
+    seen = np.zeros(BUCKETS, dtype=np.int64)
+    for texts, _ in _labelled(batches_):
+        for text in texts:
+            seen[np.unique(word_features([text])[0])] += 1
+    return {"seen": seen}
+
+
+def _pass_over(rows: DataFrame, model: ConvolutionalClassifier, turn: int) -> None:
+    """Trains a copy of the model in each task and moves the model to their average.
+
+    A copy counts by its number of texts, and for the embedding of a feature only
+    if its texts have that feature, so that rare words are learned at any number of tasks.
+    """
+
+    def changes(batches_: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+        copy = ConvolutionalClassifier(model.size, model.filters, model.seed)
+        copy.weights, copy.known = {k: v.copy() for k, v in model.weights.items()}, model.known
+        texts = copy.fit(_labelled(batches_), turn)
+        moved = {k: v - model.weights[k] for k, v in copy.weights.items()}
+        learned = moved["embedding"].any(axis=1)
+        return {k: v * texts for k, v in moved.items()} | {"texts": np.array([texts]), "learned": learned * texts}
+
+    total = _summed(rows, changes)
+    for k, v in model.weights.items():
+        by = np.maximum(total["learned"], 1)[:, None] if k == "embedding" else total["texts"]
+        model.weights[k] = v + total[k].reshape(v.shape) / by
+
+
+def train(docs: DataFrame, labels: DataFrame) -> ConvolutionalClassifier | None:
+    """A classifier from all labelled documents that are not held out, or None without both labels.
 
     Documents whose fold is 0 are held out and never read here.
     """
-    usable = labels.where((fold_of("doc_id", FOLDS) != 0) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    order = F.xxhash64("doc_id")
-    chosen = usable.where("toxic = 1").orderBy(order).limit(sample).union(usable.where("toxic = 0").orderBy(order).limit(sample))
+    usable = labels.where((fold_of("doc_id", FOLDS) != 0) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     lang = F.col("lang") if "lang" in docs.columns else F.lit("")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(lang, F.lit("")).alias("lang"))
-    # Twice the sample size bounds this side.
-    rows = texts.join(F.broadcast(chosen), "doc_id").collect()
-    truth = np.array([r["toxic"] for r in rows])
-    if len(set(truth.tolist())) < 2:
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    # Labels may be as many as texts, so they are merged with them at any size. Every pass reads the result again.
+    rows = stored(texts.join(usable.hint("merge"), "doc_id").withColumn("apart", apart), "labelled-texts")
+    sizes = {r["toxic"]: r["seen"] for r in rows.groupBy("toxic").agg(F.count_if(~F.col("apart")).alias("seen")).collect()}
+    if len(sizes) < 2:
         return None
-    rows = [rows[i] for i in np.argsort([r["doc_id"] for r in rows], kind="stable")]
-    truth = np.array([r["toxic"] for r in rows])
-    data, langs = [r["text"].encode() for r in rows], np.array([r["lang"] for r in rows])
-    apart = np.arange(len(rows)) % 5 == 0
     model = ConvolutionalClassifier()
-    model.fit([t for t, x in zip(data, apart, strict=True) if not x], truth[~apart])
-    model.calibrate(model.score([t for t, x in zip(data, apart, strict=True) if x]), truth[apart], langs[apart])
+    training = rows.where("NOT apart").select("text", "toxic")
+    if sum(sizes.values()):
+        model.know(_summed(training, _text_counts)["seen"])
+        for turn in range(int(np.clip(TEXTS_SEEN // sum(sizes.values()), *PASSES))):
+            _pass_over(training, model, turn)
+    scored = score_documents(rows.where("apart"), model).join(rows.select("doc_id", "lang", "toxic"), "doc_id")
+    # Scores are told apart by four decimals, which bounds what the driver gets of each language.
+    counts = scored.groupBy("lang", F.round("score", 4).alias("score")).agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")
+    )
+    table = counts.orderBy("lang", "score").toPandas()
+    for name, own in table.groupby("lang"):
+        model.calibrate(str(name), *[own[c].to_numpy() for c in ("score", "clean", "toxic")])
     return model
 
 

@@ -298,6 +298,21 @@ def test_license_notices(spark):
     assert [found[i] for i in range(len(notices))] == list(notices.values())
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up texts and labels; "zzslur" and "qqslur" stand for insults. The second one is
+    # only in documents behind the first 2,000 toxic ones, in the order of their keys' hashes.
+    rng = random.Random(9)
+    toxic = [r["id"] for r in spark.range(3200).where("pmod(crc32(cast(cast(id AS string) AS binary)), 5) <> 0").orderBy(F.xxhash64("id")).collect()]
+    insults = dict.fromkeys(toxic[:2000], "zzslur") | dict.fromkeys(toxic[2000:], "qqslur")
+    rows = [(i, prose(rng, 8) + f" {insults.get(i, 'qqslur')} " + prose(rng, 3), 1) for i in range(3200)]
+    rows += [(i, prose(rng, 12), 0) for i in range(3200, 4400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train(table.drop("toxic"), table.select("doc_id", "toxic"))
+    held_out = table.where("pmod(crc32(cast(cast(doc_id AS string) AS binary)), 5) = 0").drop("toxic")
+    right = [(r["score"] >= 0.5) == (r["doc_id"] < 3200) for r in score_documents(held_out, model).collect()]
+    assert len(right) > 800 and sum(right) >= 0.98 * len(right)
+
+
 def test_toxic_documents_go_without_a_language_column(spark, tmp_path):
     # Made-up texts and labels; "zzslur" stands for an insult.
     rng = random.Random(8)
