@@ -140,25 +140,20 @@ def skill_recommendation(postings: DataFrame, min_support: float = 0.002, min_co
     people = (
         elements.select("app.firstName", "app.lastName", "app.age", F.explode(distinct_skills(F.col("app.skills"))).alias("skill"))
         .groupBy("firstName", "lastName", "age")
-        .agg(F.array_sort(F.collect_set("skill")).alias("skills"))
+        .agg(F.collect_set("skill").alias("skills"))
     )
-    # Rules are numbered once (checkpointed, so the numbers are stable) and
-    # matched to people by an equi-join on skill: a person covers a rule's
-    # antecedent when all of its items are among the person's skills.
+    # The minimum support bounds the number of rules, however many applications there are, so they go to every task.
+    # A rule meets a person once, by its antecedent's first skill; the person's other skills come along to compare the rest.
     ensure_checkpoint_dir(postings.sparkSession)
-    rules = model.associationRules.withColumn("rule", F.monotonically_increasing_id()).checkpoint(eager=True)
-    rule_items = rules.select("rule", F.size("antecedent").alias("k"), F.explode("antecedent").alias("skill"))
+    rules = model.associationRules.checkpoint(eager=True)
+    rules = rules.select(F.col("antecedent")[0].alias("listed"), "antecedent", F.explode("consequent").alias("skill"), "confidence", "lift")
     person_cols = ["firstName", "lastName", "age"]
-    person_items = people.select(*person_cols, F.explode("skills").alias("skill"))
-    covered = (
-        person_items.join(rule_items, "skill")
-        .groupBy(*person_cols, "rule", "k")
-        .agg(F.count(F.lit(1)).alias("matched"))
-        .where(F.col("matched") == F.col("k"))
-        .select(*person_cols, "rule")
+    covered = F.size(F.array_except("antecedent", "skills")) == 0
+    offered = (
+        people.select(*person_cols, "skills", F.explode("skills").alias("listed"))
+        .join(F.broadcast(rules), "listed")
+        .where(covered & ~F.array_contains("skills", F.col("skill")))
     )
-    consequents = rules.select("rule", F.explode("consequent").alias("skill"), "confidence", "lift")
-    offered = covered.join(consequents, "rule").join(person_items, [*person_cols, "skill"], "left_anti")
     offers = offered.groupBy(*person_cols, "skill").agg(
         F.max("confidence").alias("confidence"), F.max("lift").alias("lift")
     )

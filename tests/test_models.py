@@ -61,6 +61,17 @@ def test_skill_recommendations_are_new_and_ranked(spark):
         assert r.skill not in people[(r.firstName, r.lastName, r.age)]
 
 
+def test_skill_recommendations_shuffle_no_pairs_of_person_and_rule(spark, capsys):
+    person = {"firstName": "Ann", "lastName": "Lee", "age": 30}
+    offers = [["a", "b"], ["a", "b", None], ["b", "a", "a"], ["a"], None]
+    rows = [{"id": str(i), "applicants": [person | {"lastName": f"Lee {i}", "skills": skills}]} for i, skills in enumerate(offers)]
+    recs = models.skill_recommendation(spark.createDataFrame(rows, POSTING_SCHEMA))
+    recs.explain()
+    # Joining the rules and ranking the offers keep to the tasks in which each person's skills were gathered.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [(r["lastName"], r["skill"]) for r in recs.collect()] == [("Lee 3", "b")]
+
+
 def test_job_clusters_and_identities_cover_their_inputs(spark):
     src = data_dir("sf0.001")
     clusters = models.job_skill_clusters_job(spark, src).collect()
